@@ -446,3 +446,44 @@ UNION ALL
 SELECT 'medical_service_registers', count(*), count(DISTINCT id), min(insert_date_clickhouse),
        max(insert_date_clickhouse), max(version) FROM service_registers
 """
+
+
+def store_current(spark: SparkSession, base: str, buckets: int | None = None) -> tuple[str, str]:
+    """Store the current services bucketed by id and the current registers bucketed by
+    medical_service_id, with equal bucket counts, so joins on the service id move no rows."""
+    from shardline.sources.layout import run_database, save_layout
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    db = run_database(spark, "current_views")
+    svc = save_layout(current_services(spark, base), db, "services_current", sort_by=("id",), buckets=(n, "id"))
+    reg = save_layout(current_registers(spark, base), db, "registers_current",
+                      sort_by=("medical_service_id",), buckets=(n, "medical_service_id"))
+    return svc, reg
+
+
+def join_current(spark: SparkSession, services_table: str, registers_table: str,
+                 since: dt.date | str = "2024-01-01") -> DataFrame:
+    """Pairs of current services from ``since`` and their current registers, from bucketed tables."""
+    ms = spark.table(services_table).filter(F.col("service_date") >= to_date_lit(since)).select(
+        "id", "service_date", "person_id", F.col("cost").alias("service_cost"))
+    regs = spark.table(registers_table).select(
+        F.col("medical_service_id").alias("id"), F.col("id").alias("register_id"), "payment_type_code",
+        F.col("cost").alias("register_cost"), F.col("count").alias("register_count"))
+    return ms.join(regs, "id").select("id", "register_id", "service_date", "person_id", "service_cost",
+                                      "payment_type_code", "register_cost", "register_count")
+
+
+def service_register_join(spark: SparkSession, base: str, since: dt.date | str = "2024-01-01",
+                          buckets: int | None = None) -> DataFrame:
+    """Current services from ``since`` with their current registers, cost side by side; both sides
+    stored bucketed by the service id so the join is co-located."""
+    svc, reg = store_current(spark, base, buckets)
+    return join_current(spark, svc, reg, since).orderBy("id", "register_id")
+
+
+SERVICE_REGISTER_JOIN_SQL = f"""
+WITH {_CURRENT_SERVICES_CTE}, {_CURRENT_REGISTERS_CTE}
+SELECT ms.id, msr.id AS register_id, ms.service_date, ms.person_id, ms.cost AS service_cost, msr.payment_type_code,
+       msr.cost AS register_cost, msr.count AS register_count
+FROM ms JOIN msr ON ms.id = msr.medical_service_id WHERE ms.service_date >= DATE '2024-01-01'
+ORDER BY 1, 2
+"""
