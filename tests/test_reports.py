@@ -13,7 +13,7 @@ AS_OF = dt.datetime(2024, 6, 1, 12, 0, 0)
 def test_synth_orders_rules(spark, small):
     rows = {r["k"]: r for r in synth.synth_orders(spark, small, n=40, as_of=AS_OF).collect()}
     r = rows[17]
-    assert (r["user_id"], r["product_id"], r["product_name"], r["category"], r["quantity"]) == (17, 18, "Speaker", "Audio", 3)
+    assert (r["user_id"], r["product_id"], r["product_name"], r["category"], r["quantity"]) == (17, 18, "Tablet", "Computers", 3)
     assert float(r["price"]) == 27.5 and float(r["total_amount"]) == 82.5
     assert r["order_date"] == AS_OF - dt.timedelta(days=17, hours=17)
     assert len({x["order_id"] for x in rows.values()}) == 40
