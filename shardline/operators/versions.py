@@ -56,6 +56,16 @@ def latest_with_ties(df: DataFrame, keys: Sequence[str] = SERVICE_KEY, version:
             .filter(F.col(version) == F.col("_top")).drop("_top"))
 
 
+def latest_by_subquery(df: DataFrame, keys: Sequence[str] = SERVICE_KEY, version: str = "version") -> DataFrame:
+    """The older form of the current view: rows whose (key, version) is in the per-key maximum.
+
+    Planned as an aggregate and a join back to the table; it keeps retried copies, like
+    ``latest_with_ties``, and reads the table twice.
+    """
+    top = df.groupBy(*keys).agg(F.max(version).alias(version))
+    return df.join(top, [*keys, version], "left_semi")
+
+
 def rows_and_ids(df: DataFrame, label_col: str, label: str, id_col: str = "id",
                  rows_name: str = "rows", ids_name: str = "unique_ids") -> DataFrame:
     """One row: a label, the row count and the distinct id count."""
