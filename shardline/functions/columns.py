@@ -102,3 +102,12 @@ def readable_size(bytes_col: str | Column) -> Column:
     value = F.round((b / F.pow(F.lit(1024.0), exponent)).cast("decimal(38,10)"), 2)
     unit = F.element_at(F.array(*[F.lit(u) for u in SIZE_UNITS]), exponent + 1)
     return F.concat(F.format_string("%.2f", value.cast("double")), F.lit(" "), unit)
+
+
+def with_shard(df, key: str, shards: int, fn: str = "mod", name: str = "shard"):
+    """Add a 1-based shard number column: ``mod`` (key mod n + 1), ``md5``, ``hash`` or ``random``."""
+    makers = {"mod": lambda: mod_shard(key, shards), "md5": lambda: md5_shard(key, shards),
+              "hash": lambda: hash_shard(key, shards), "random": lambda: random_shard(shards)}
+    if fn not in makers:
+        raise ValueError(f"unknown shard function {fn!r}")
+    return df.withColumn(name, makers[fn]())

@@ -63,7 +63,7 @@ def latest_by_subquery(df: DataFrame, keys: Sequence[str] = SERVICE_KEY, version
     ``latest_with_ties``, and reads the table twice.
     """
     top = df.groupBy(*keys).agg(F.max(version).alias(version))
-    return df.join(top, [*keys, version], "left_semi")
+    return df.join(top, [*keys, version], "left_semi").select(*df.columns)
 
 
 def rows_and_ids(df: DataFrame, label_col: str, label: str, id_col: str = "id",

@@ -487,3 +487,34 @@ SELECT ms.id, msr.id AS register_id, ms.service_date, ms.person_id, ms.cost AS s
 FROM ms JOIN msr ON ms.id = msr.medical_service_id WHERE ms.service_date >= DATE '2024-01-01'
 ORDER BY 1, 2
 """
+
+
+def latest_by_subquery(spark: SparkSession, base: str) -> DataFrame:
+    """The older current-version read: rows whose (id, version) is the id's greatest, by a semi join
+    on the per-id maximum; retried copies of the greatest version all stay."""
+    return V.latest_by_subquery(services(spark, base))
+
+
+LATEST_BY_SUBQUERY_SQL = """
+SELECT * FROM medical_services WHERE (id, version) IN (SELECT (id, max(version)) FROM medical_services GROUP BY id)
+"""
+
+# A service search written as SQL text with named parameters: values are bound, never pasted.
+SERVICE_SEARCH_TEMPLATE = """
+SELECT id, service_date, person_id, service_code, cost, customer_org_id, performer_org_id
+FROM {current}
+WHERE (customer_org_id = :org_id OR performer_org_id = :org_id)
+  AND service_date BETWEEN :start AND :end
+  AND (:service_code = '' OR service_code = :service_code)
+ORDER BY service_date DESC, id
+LIMIT :limit
+"""
+
+
+def service_search_sql(spark: SparkSession, base: str, org_id: str, start: dt.date, end: dt.date,
+                       service_code: str = "", limit: int = 1000) -> DataFrame:
+    """The service search as parameterised Spark SQL over the current view."""
+    return spark.sql(SERVICE_SEARCH_TEMPLATE,
+                     args={"org_id": org_id, "start": start, "end": end, "service_code": service_code,
+                           "limit": limit},
+                     current=current_services(spark, base))
