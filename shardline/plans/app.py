@@ -17,7 +17,7 @@ from shardline.sources.tables import app_events, read_table
 
 def top_countries_amount(spark: SparkSession, base: str, top: int = 10) -> DataFrame:
     """The countries with the most app events, with purchases and the summed JSON amount."""
-    ev = app_events(spark, base)
+    ev = app_events(spark, base, ["country", "event_type", "data"])
     return (ev.groupBy("country")
             .agg(n_rows("events_count"),
                  F.count_if(F.col("event_type") == "purchase").cast("bigint").alias("purchases_count"),
@@ -40,7 +40,7 @@ FROM e GROUP BY country ORDER BY events_count DESC, country LIMIT 10
 
 def json_amount_by_type(spark: SparkSession, base: str) -> DataFrame:
     """Per type: events, events with a readable amount, and the summed amount."""
-    ev = app_events(spark, base)
+    ev = app_events(spark, base, ["event_type", "data"])
     return (ev.groupBy("event_type")
             .agg(n_rows("events"),
                  F.count(json_amount_text("data")).alias("with_amount"),
@@ -74,7 +74,7 @@ def user_lookup(spark: SparkSession, base: str, user_id: int | None = None) -> D
 
 def rollup_hour_type(spark: SparkSession, base: str) -> DataFrame:
     """Events and distinct users per UTC hour and event type."""
-    return hourly(app_events(spark, base), ["event_type"]).orderBy("event_hour", "event_type")
+    return hourly(app_events(spark, base, ["user_id", "event_time", "event_type"]), ["event_type"]).orderBy("event_hour", "event_type")
 
 
 ROLLUP_HOUR_TYPE_SQL = """
@@ -87,7 +87,7 @@ FROM e GROUP BY 1, 2 ORDER BY 1, 2
 
 def rollup_hour_type_country(spark: SparkSession, base: str) -> DataFrame:
     """Events and distinct users per UTC hour, event type and country as stored."""
-    return (hourly(app_events(spark, base), ["event_type", "country"])
+    return (hourly(app_events(spark, base, ["user_id", "event_time", "event_type", "country"]), ["event_type", "country"])
             .orderBy("event_hour", "event_type", "country"))
 
 
@@ -101,4 +101,5 @@ FROM e GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
 
 def rollup_users_sketch(spark: SparkSession, base: str) -> DataFrame:
     """Distinct users per day from merged hourly sketches, beside the over-counting hourly sum."""
-    return daily_users_from_sketches(hourly_sketches(app_events(spark, base)))
+    return daily_users_from_sketches(hourly_sketches(
+        app_events(spark, base, ["user_id", "event_time", "event_type", "country"])))

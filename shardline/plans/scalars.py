@@ -17,7 +17,7 @@ WEEKDAYS = ["Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat"]
 
 
 def scalar_functions(spark: SparkSession, base: str) -> DataFrame:
-    o = shop_orders(spark, base)
+    o = shop_orders(spark, base, ["user_id", "product_name", "order_date", "price", "quantity", "product_id"])
     return o.select(
         "order_id",
         F.concat(F.lit("user_"), F.col("user_id").cast("string")).alias("user_label"),

@@ -25,7 +25,7 @@ def _per_user(orders: DataFrame, count_name: str = "orders", sum_name: str = "to
 def spend_by_user(spark: SparkSession, base: str) -> DataFrame:
     """Orders and total spend per registered user, largest spenders first."""
     users = current_users(spark, base).select("user_id", "username", "country")
-    return (_per_user(shop_orders(spark, base)).join(users, "user_id")
+    return (_per_user(shop_orders(spark, base, ["user_id", "total_amount"])).join(users, "user_id")
             .select("user_id", "username", "country", "orders", "total_spent")
             .orderBy(F.desc("total_spent"), "user_id"))
 
@@ -45,7 +45,7 @@ GROUP BY o.user_id, u.username, u.country ORDER BY total_spent DESC, o.user_id
 def top_users_inner(spark: SparkSession, base: str, top: int = 10) -> DataFrame:
     """The registered users with the highest total spend, with username, email and country."""
     users = current_users(spark, base).select("user_id", "username", "email", "country")
-    return (_per_user(shop_orders(spark, base)).join(users, "user_id")
+    return (_per_user(shop_orders(spark, base, ["user_id", "total_amount"])).join(users, "user_id")
             .select("user_id", "username", "email", "country", "orders", "total_spent")
             .orderBy(F.desc("total_spent"), "user_id").limit(top))
 
@@ -62,7 +62,7 @@ GROUP BY o.user_id, u.username, u.email, u.country ORDER BY total_spent DESC, o.
 def top_users_left(spark: SparkSession, base: str, top: int = 10) -> DataFrame:
     """The order user ids with the highest spend; profile text '' where no user row exists."""
     users = current_users(spark, base).select("user_id", "username", "email")
-    return (_per_user(shop_orders(spark, base), "order_count").join(users, "user_id", "left")
+    return (_per_user(shop_orders(spark, base, ["user_id", "total_amount"]), "order_count").join(users, "user_id", "left")
             .select("user_id", F.coalesce("username", F.lit("")).alias("username"),
                     F.coalesce("email", F.lit("")).alias("email"), "order_count", "total_spent")
             .orderBy(F.desc("total_spent"), "user_id").limit(top))
@@ -80,7 +80,7 @@ GROUP BY o.user_id, u.username, u.email ORDER BY total_spent DESC, o.user_id LIM
 def basket_by_country(spark: SparkSession, base: str) -> DataFrame:
     """Orders, revenue and average order value per user country."""
     users = current_users(spark, base).select("user_id", "country")
-    joined = _per_user(shop_orders(spark, base)).join(users, "user_id")
+    joined = _per_user(shop_orders(spark, base, ["user_id", "total_amount"])).join(users, "user_id")
     return (joined.groupBy("country")
             .agg(F.sum("orders").cast("bigint").alias("orders"),
                  F.sum("total_spent").cast("decimal(20,2)").alias("revenue"))
@@ -101,7 +101,7 @@ def daily_orders(spark: SparkSession, base: str, as_of: dt.datetime | str | None
     """Orders, revenue, average order value and distinct buyers per UTC day of the last 30 days."""
     raw = read_table(spark, base, "shop_orders")
     since = midnight_days_before(as_of_or_max(raw, "order_date", as_of), days)
-    orders = shop_orders(spark, base).filter(F.col("order_date") >= since)
+    orders = shop_orders(spark, base, ["user_id", "total_amount", "order_date"]).filter(F.col("order_date") >= since)
     return (orders.groupBy(F.to_date("order_date").alias("date"))
             .agg(n_rows("orders_count"), F.sum("total_amount").alias("revenue"),
                  F.count_distinct("user_id").alias("unique_users"))
@@ -121,7 +121,7 @@ GROUP BY 1 ORDER BY 1 DESC
 
 def category_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per category as stored: orders, units sold, revenue and mean unit price."""
-    orders = shop_orders(spark, base)
+    orders = shop_orders(spark, base, ["category", "quantity", "total_amount", "price"])
     return (orders.groupBy("category")
             .agg(n_rows("orders"), F.sum("quantity").alias("units_sold"),
                  F.sum("total_amount").alias("revenue"), F.sum("price").alias("_price_sum"))
@@ -141,7 +141,7 @@ def rfm(spark: SparkSession, base: str, as_of: dt.datetime | str | None = None,
     """Recency in UTC day borders, frequency and monetary value per user; the top 20 by value."""
     raw = read_table(spark, base, "shop_orders")
     ref = as_of_or_max(raw, "order_date", as_of)
-    per_user = (shop_orders(spark, base).groupBy("user_id")
+    per_user = (shop_orders(spark, base, ["user_id", "order_date", "total_amount"]).groupBy("user_id")
                 .agg(F.max("order_date").alias("_last"), n_rows("order_frequency"),
                      F.sum("total_amount").alias("total_monetary_value")))
     return (per_user
@@ -161,7 +161,7 @@ FROM o GROUP BY user_id ORDER BY total_monetary_value DESC, user_id LIMIT 20
 
 def recent_orders(spark: SparkSession, base: str, top: int = 10) -> DataFrame:
     """The most recent orders by order_date with product, amount and normalised status."""
-    return (shop_orders(spark, base)
+    return (shop_orders(spark, base, ["user_id", "product_name", "total_amount", "order_status", "order_date"])
             .select("order_id", "user_id", "product_name", "total_amount",
                     lower_trim("order_status").alias("order_status"), "order_date")
             .orderBy(F.desc("order_date"), "order_id").limit(top))
@@ -176,7 +176,7 @@ FROM o ORDER BY order_date DESC, order_id LIMIT 10
 
 def top_orders(spark: SparkSession, base: str, top: int = 10) -> DataFrame:
     """The orders with the largest total amount."""
-    return (shop_orders(spark, base)
+    return (shop_orders(spark, base, ["user_id", "product_name", "total_amount", "order_date"])
             .select("order_id", "user_id", "product_name", "total_amount", "order_date")
             .orderBy(F.desc("total_amount"), "order_id").limit(top))
 
@@ -220,7 +220,7 @@ FROM u GROUP BY 1, 2 ORDER BY status, users DESC, country
 def order_users_missing(spark: SparkSession, base: str) -> DataFrame:
     """Order user ids that have no user row, with their order count and amount."""
     known = read_table(spark, base, "site_users").select("user_id")
-    return (shop_orders(spark, base).groupBy("user_id")
+    return (shop_orders(spark, base, ["user_id", "total_amount"]).groupBy("user_id")
             .agg(n_rows("orders"), F.sum("total_amount").alias("total_amount"))
             .join(known, "user_id", "left_anti")
             .orderBy(F.desc("orders"), "user_id"))
@@ -251,7 +251,7 @@ FROM u GROUP BY 1 ORDER BY 1
 
 def shard_revenue(spark: SparkSession, base: str, shards: int = 3) -> DataFrame:
     """Orders and revenue per shard (user_id mod n + 1)."""
-    return (shop_orders(spark, base).groupBy(mod_shard("user_id", shards).alias("shard"))
+    return (shop_orders(spark, base, ["user_id", "total_amount"]).groupBy(mod_shard("user_id", shards).alias("shard"))
             .agg(n_rows("orders_count"), F.sum("total_amount").alias("total_revenue"))
             .orderBy("shard"))
 

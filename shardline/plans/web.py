@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shardline.functions.columns import mod_shard, round_half_up, upper_trim, year_month
+from shardline.functions.columns import mod_shard, round_half_up, year_month
 from shardline.plans.common import as_of_or_max, midnight_days_before, n_rows
 from shardline.sources.tables import read_table, web_events, web_events_country
 
@@ -26,7 +26,7 @@ def _by_type(ev: DataFrame, events_name: str = "events") -> DataFrame:
 
 def events_by_type(spark: SparkSession, base: str) -> DataFrame:
     """Events and distinct users per event type, most frequent first."""
-    return _by_type(web_events(spark, base)).orderBy(F.desc("events"), "event_type")
+    return _by_type(web_events(spark, base, ["user_id", "event_type"])).orderBy(F.desc("events"), "event_type")
 
 
 EVENTS_BY_TYPE_SQL = """
@@ -41,7 +41,7 @@ def recent_events(spark: SparkSession, base: str, as_of: dt.datetime | str | Non
     """Events and distinct users per type with as_of - window <= event_time <= as_of."""
     raw = read_table(spark, base, "web_events")
     ref = as_of_or_max(raw, "event_time", as_of)
-    ev = web_events(spark, base)
+    ev = web_events(spark, base, ["user_id", "event_type", "event_time"])
     ev = ev.filter((F.col("event_time") >= ref - F.lit(window)) & (F.col("event_time") <= ref))
     return _by_type(ev).orderBy(F.desc("events"), "event_type")
 
@@ -57,7 +57,7 @@ GROUP BY event_type ORDER BY events DESC, event_type
 
 def country_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per country: events, distinct users, purchases and page views."""
-    ev = web_events_country(spark, base)
+    ev = web_events_country(spark, base, ["user_id", "event_type", "country"])
     return (ev.groupBy("country")
             .agg(n_rows("total_events"), F.count_distinct("user_id").alias("unique_users"),
                  F.count_if(F.col("event_type") == "purchase").cast("bigint").alias("purchases"),
@@ -84,7 +84,7 @@ def _step() -> F.Column:
 
 def funnel(spark: SparkSession, base: str) -> DataFrame:
     """Page view, add to cart, purchase: events and distinct users per step, in business order."""
-    ev = web_events(spark, base).filter(F.col("event_type").isin(FUNNEL_STEPS))
+    ev = web_events(spark, base, ["user_id", "event_type"]).filter(F.col("event_type").isin(FUNNEL_STEPS))
     return (_by_type(ev).withColumn("step", _step())
             .select("step", "event_type", "events", "unique_users").orderBy("step"))
 
@@ -101,14 +101,14 @@ GROUP BY event_type ORDER BY step
 def funnel_share(spark: SparkSession, base: str) -> DataFrame:
     """Funnel steps with their share of all distinct web events in percent, two decimals.
 
-    The total is a scalar subquery over the same per-type aggregate, so the events are read and
-    shuffled once and the exchange is reused.
+    The total is a window sum over the per-type aggregate (one row per event type), so the events
+    are read and shuffled once.
     """
-    per_type = _by_type(web_events(spark, base))
-    total = per_type.select(F.sum("events")).scalar()
-    return (per_type.filter(F.col("event_type").isin(FUNNEL_STEPS))
+    per_type = _by_type(web_events(spark, base, ["user_id", "event_type"]))
+    total = F.sum("events").over(Window.partitionBy())
+    return (per_type.withColumn("_total", total).filter(F.col("event_type").isin(FUNNEL_STEPS))
             .withColumn("step", _step())
-            .withColumn("percentage", round_half_up(F.col("events") * 100.0 / total, 2))
+            .withColumn("percentage", round_half_up(F.col("events") * 100.0 / F.col("_total"), 2))
             .select("step", "event_type", "events", "unique_users", "percentage").orderBy("step"))
 
 
@@ -124,7 +124,7 @@ GROUP BY event_type ORDER BY step
 
 def device_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per device type and browser as stored: events, distinct users and mean duration."""
-    ev = web_events(spark, base)
+    ev = web_events(spark, base, ["user_id", "device_type", "browser", "duration_seconds"])
     return (ev.groupBy("device_type", "browser")
             .agg(n_rows("sessions"), F.count_distinct("user_id").alias("unique_users"),
                  F.avg(F.col("duration_seconds").cast("double")).alias("avg_duration_sec"))
@@ -144,7 +144,7 @@ def hourly_activity(spark: SparkSession, base: str, as_of: dt.datetime | str | N
     """Events per UTC hour of day since midnight of (as_of's date minus ``days``)."""
     raw = read_table(spark, base, "web_events")
     since = midnight_days_before(as_of_or_max(raw, "event_time", as_of), days)
-    ev = web_events(spark, base).filter(F.col("event_time") >= since)
+    ev = web_events(spark, base, ["event_time"]).filter(F.col("event_time") >= since)
     return (ev.groupBy(F.hour("event_time").cast("bigint").alias("hour"))
             .agg(n_rows("events")).orderBy("hour"))
 
@@ -159,7 +159,7 @@ GROUP BY 1 ORDER BY 1
 
 def uniq_approx(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """Exact distinct events and estimated distinct users per type (HyperLogLog++, error ``rsd``)."""
-    ev = web_events(spark, base)
+    ev = web_events(spark, base, ["user_id", "event_type"])
     return (ev.groupBy("event_type")
             .agg(n_rows("events"),
                  F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate"))
@@ -182,7 +182,7 @@ FROM web_events GROUP BY 1 ORDER BY 1
 
 def shard_events(spark: SparkSession, base: str, shards: int = 3) -> DataFrame:
     """Events and distinct users per shard (user_id mod n + 1)."""
-    ev = web_events(spark, base)
+    ev = web_events(spark, base, ["user_id"])
     return (ev.groupBy(mod_shard("user_id", shards).alias("shard"))
             .agg(n_rows("events_count"), F.count_distinct("user_id").alias("unique_users"))
             .orderBy("shard"))
@@ -200,8 +200,7 @@ def shard_share(spark: SparkSession, base: str, shards: int = 3, tolerance: floa
     """Share of stored rows per shard in percent, and whether it lies within the tolerance of 100/n."""
     raw = read_table(spark, base, "web_events")
     per_shard = raw.groupBy(mod_shard("user_id", shards).alias("shard")).agg(n_rows("rows"))
-    total = per_shard.select(F.sum("rows")).scalar()
-    share = F.col("rows") * 100.0 / total
+    share = F.col("rows") * 100.0 / F.sum("rows").over(Window.partitionBy())
     return (per_shard
             .withColumn("percent", round_half_up(share, 2))
             .withColumn("is_balanced", F.abs(share - F.lit(100.0 / shards)) <= F.lit(tolerance))
@@ -219,7 +218,7 @@ FROM s ORDER BY shard
 def rollup_daily(spark: SparkSession, base: str) -> DataFrame:
     """Daily statistics by UTC date, country and type; order count and revenue fixed at zero."""
     from shardline.operators.rollup import daily_stats
-    return daily_stats(web_events_country(spark, base)).orderBy("stat_date", "country", "event_type")
+    return daily_stats(web_events_country(spark, base, ["user_id", "event_type", "country", "event_time"])).orderBy("stat_date", "country", "event_type")
 
 
 ROLLUP_DAILY_SQL = """

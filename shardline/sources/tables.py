@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from shardline.functions.columns import lower_trim, upper_trim
 from shardline.session import prepare
@@ -38,31 +40,44 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return check_schema(spark.read.parquet(table_path(base, name)), name)
 
 
-def distinct_by(df: DataFrame, key: str) -> DataFrame:
-    """One row per key, for tables whose rows equal in that key are full copies."""
-    return df.dropDuplicates([key])
+def distinct_by(df: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per key, for tables whose rows equal in that key are full copies.
+
+    With ``columns`` only the key and those columns are kept and deduplicated as whole rows: a
+    hash aggregate on the (narrow) rows, combined map-side before the shuffle, and exact because
+    copies agree in every column. Without it every column is kept.
+    """
+    if columns is None:
+        return df.dropDuplicates([key])
+    return df.select(key, *[c for c in columns if c != key]).distinct()
+
+
+def _normalised(df: DataFrame, upper_country: bool = False) -> DataFrame:
+    if "event_type" in df.columns:
+        df = df.withColumn("event_type", lower_trim("event_type"))
+    if upper_country and "country" in df.columns:
+        df = df.withColumn("country", upper_trim("country"))
+    return df
 
 
-def web_events(spark: SparkSession, base: str) -> DataFrame:
+def web_events(spark: SparkSession, base: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Web events, one row per event_id, event_type trimmed and lower-cased."""
-    df = distinct_by(read_table(spark, base, "web_events"), "event_id")
-    return df.withColumn("event_type", lower_trim("event_type"))
+    return _normalised(distinct_by(read_table(spark, base, "web_events"), "event_id", columns))
 
 
-def web_events_country(spark: SparkSession, base: str) -> DataFrame:
+def web_events_country(spark: SparkSession, base: str, columns: Sequence[str] | None = None) -> DataFrame:
     """As web_events, with country trimmed and upper-cased ('' stays its own value)."""
-    return web_events(spark, base).withColumn("country", upper_trim("country"))
+    return _normalised(distinct_by(read_table(spark, base, "web_events"), "event_id", columns), True)
 
 
-def app_events(spark: SparkSession, base: str) -> DataFrame:
+def app_events(spark: SparkSession, base: str, columns: Sequence[str] | None = None) -> DataFrame:
     """App events, one row per id, event_type trimmed and lower-cased."""
-    df = distinct_by(read_table(spark, base, "app_events"), "id")
-    return df.withColumn("event_type", lower_trim("event_type"))
+    return _normalised(distinct_by(read_table(spark, base, "app_events"), "id", columns))
 
 
-def shop_orders(spark: SparkSession, base: str) -> DataFrame:
+def shop_orders(spark: SparkSession, base: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Orders, one row per order_id."""
-    return distinct_by(read_table(spark, base, "shop_orders"), "order_id")
+    return distinct_by(read_table(spark, base, "shop_orders"), "order_id", columns)
 
 
 def current_users(spark: SparkSession, base: str) -> DataFrame:
