@@ -36,17 +36,18 @@ def present_partitions(df: DataFrame, cols: Sequence[str]) -> set[tuple[str, ...
 
 
 def rewrite_partitions(spark: SparkSession, table: str, specs: list[dict[str, str]],
-                       content: DataFrame) -> None:
+                       content: DataFrame, staged: bool = False) -> None:
     """Make ``specs`` of ``table`` hold exactly ``content``: overwrite the ones with rows, drop the rest.
 
-    ``content`` is staged to a checkpoint first, which cuts its lineage from the partitions about
-    to be replaced and makes the overwrite read a stable input.
+    ``content`` is staged to a checkpoint first (unless ``staged`` says it no longer reads the
+    table), which cuts its lineage from the partitions about to be replaced and makes the overwrite
+    read a stable input.
     """
     if not specs:
         return
     cols = partition_columns(spark, table)
     shared_root(spark)
-    staged = content.checkpoint(eager=True)
+    staged = content if staged else content.checkpoint(eager=True)
     keep = present_partitions(staged, cols)
     if keep:
         overwrite_partitions(spark, staged, table)
@@ -107,6 +108,25 @@ def compact_by_key(spark: SparkSession, table: str, keys: Sequence[str],
     rewrite_partitions(spark, table, specs, winners.filter(in_chosen).select(*stored.columns))
 
 
+def collapse_in_place(spark: SparkSession, table: str, current: Callable[[DataFrame], DataFrame],
+                      row_id: str = "id_clickhouse") -> None:
+    """Reduce a stored versioned table to its current rows, rewriting only partitions that change.
+
+    The table is ranked once; the current rows are checkpointed, the partitions holding any other
+    row are found by an anti join on the unique row id, and only those are rewritten with the
+    current rows that lie in them. Keys whose versions span partitions collapse too.
+    """
+    shared_root(spark)
+    stored = spark.table(table)
+    cols = partition_columns(spark, table)
+    winners = current(stored).checkpoint(eager=True)
+    losers = stored.join(winners.select(row_id), row_id, "left_anti")
+    specs = [dict(zip(cols, vals)) for vals in sorted(present_partitions(losers, cols))]
+    if specs:
+        rewrite_partitions(spark, table, specs, winners.filter(_spec_filter(specs)).select(*stored.columns),
+                           staged=True)
+
+
 def superseded_partitions(spark: SparkSession, table: str, keys: Sequence[str],
                           current: Callable[[DataFrame], DataFrame]) -> list[dict[str, str]]:
     """Partitions holding at least one row that is not its key's current row."""

@@ -152,8 +152,7 @@ def migrate(spark: SparkSession, source: DataFrame, target: str, date_col: str,
     if bad and strict:
         raise MigrationMismatch("copied rows differ from source rows in " + ", ".join(r[0] for r in bad))
     if collapse:
-        affected = L.superseded_partitions(spark, target, keys, current)
-        L.compact_by_key(spark, target, keys, current, affected)
+        L.collapse_in_place(spark, target, current)
     return (report.join(copied_per_month(spark, target, "current_rows"), "year_month", "left")
             .withColumn("current_rows", F.coalesce("current_rows", F.lit(0)).cast("bigint"))
             .select("year_month", "source_rows", "copied_rows", "current_rows")

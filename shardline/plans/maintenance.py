@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shardline.functions.columns import year_month
 from shardline.operators import lifecycle as L
 from shardline.operators.rollup import merge_partials
-from shardline.operators.versions import latest, latest_registers, latest_services, REGISTER_KEY, SERVICE_KEY
+from shardline.operators.versions import latest, latest_registers, latest_services, SERVICE_KEY
 from shardline.plans.common import n_rows
 from shardline.sources.layout import list_partitions, run_database, save_layout
 from shardline.sources.schemas import SCHEMAS
@@ -85,7 +85,10 @@ def compact_services(spark: SparkSession, base: str,
                      partitions: list[dict[str, str]] | None = None) -> DataFrame:
     """Compact the stored services to their current rows, in the chosen month partitions."""
     table = store_services(spark, base, "compact_services")
-    L.compact_by_key(spark, table, SERVICE_KEY, latest_services, partitions)
+    if partitions is None:
+        L.collapse_in_place(spark, table, latest_services)
+    else:
+        L.compact_by_key(spark, table, SERVICE_KEY, latest_services, partitions)
     return spark.table(table).drop("ym")
 
 
@@ -93,8 +96,7 @@ def compact_registers(spark: SparkSession, base: str) -> DataFrame:
     """Compact the stored registers to their current rows across insert months."""
     table, _ = _store(spark, base, "service_registers", "compact_registers", "insert_date_clickhouse",
                       ("medical_service_id", "id", "version"))
-    affected = L.superseded_partitions(spark, table, REGISTER_KEY, latest_registers)
-    L.compact_by_key(spark, table, REGISTER_KEY, latest_registers, affected)
+    L.collapse_in_place(spark, table, latest_registers)
     return spark.table(table).drop("ym")
 
 
