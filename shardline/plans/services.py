@@ -204,7 +204,13 @@ def org_costs(spark: SparkSession, base: str, since: dt.date | str = "2024-01-01
     """Per customer organisation over joined current rows: services, service cost once per register,
     register cost; the top 20 by service cost."""
     ms = current_services(spark, base).filter(F.col("service_date") >= to_date_lit(since))
-    joined = ms.join(_register_totals(current_registers(spark, base)), "id")
+    return _org_costs(ms, current_registers(spark, base), top)
+
+
+def _org_costs(ms: DataFrame, regs: DataFrame, top: int) -> DataFrame:
+    """Per-service register totals joined one-to-one with the services, then summed per customer
+    organisation; the service cost is weighted by its register count."""
+    joined = ms.join(_register_totals(regs), "id")
     return (joined.groupBy("customer_org_id")
             .agg(n_rows("service_count"),
                  F.sum(F.col("cost") * F.col("register_rows")).cast("decimal(28,2)").alias("total_service_cost"),
@@ -518,3 +524,40 @@ def service_search_sql(spark: SparkSession, base: str, org_id: str, start: dt.da
                      args={"org_id": org_id, "start": start, "end": end, "service_code": service_code,
                            "limit": limit},
                      current=current_services(spark, base))
+
+
+def colocated_org_costs(spark: SparkSession, base: str, since: dt.date | str = "2024-01-01", top: int = 20,
+                        buckets: int | None = None) -> DataFrame:
+    """org_costs over the current services and registers stored bucketed by the service id.
+
+    The per-service register totals and their join with the services run inside the buckets with
+    no exchange; only the per-organisation partial sums cross the network. The result equals
+    org_costs over the plain tables.
+    """
+    svc, reg = store_current(spark, base, buckets)
+    ms = spark.table(svc).filter(F.col("service_date") >= to_date_lit(since))
+    return _org_costs(ms, spark.table(reg), top)
+
+
+COLOCATED_ORG_COSTS_SQL = ORG_COSTS_SQL
+
+
+def services_without_register(spark: SparkSession, base: str) -> DataFrame:
+    """Current services that no current register points at, by id.
+
+    A register key (medical_service_id, id) has a current row exactly when it has any stored row,
+    so the anti join reads only the registers' service id column and ranks no register versions.
+    """
+    regs = registers(spark, base).select(F.col("medical_service_id").alias("id"))
+    return (current_services(spark, base).join(regs, "id", "left_anti")
+            .select("id", "service_date", "person_id", "service_code", "customer_org_id", "performer_org_id",
+                    "cost", "version")
+            .orderBy("id"))
+
+
+SERVICES_WITHOUT_REGISTER_SQL = f"""
+WITH {_CURRENT_SERVICES_CTE}
+SELECT id, service_date, person_id, service_code, customer_org_id, performer_org_id, cost, version
+FROM ms WHERE NOT EXISTS (SELECT 1 FROM service_registers r WHERE r.medical_service_id = ms.id)
+ORDER BY id
+"""

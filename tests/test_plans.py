@@ -34,3 +34,22 @@ def test_orders_are_aggregated_before_the_user_join(spark, small):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "partial_sum" in plan and "SortMergeJoin" in plan
+
+
+def test_colocated_org_costs_shuffles_only_the_organisation_partials(spark, small):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(services.colocated_org_costs(spark, small, buckets=4))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and all("customer_org_id" in line for line in exchanges)
+    assert "SortMergeJoin" in plan and "Bucketed: true" in plan
+
+
+def test_bucketed_tables_hold_one_file_per_bucket(spark, small):
+    from pyspark.sql import functions as F
+    svc, reg = services.store_current(spark, small, buckets=3)
+    for table in (svc, reg):
+        files = spark.table(table).select(F.input_file_name()).distinct().count()
+        assert files <= 3
