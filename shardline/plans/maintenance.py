@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shardline.functions.columns import year_month
 from shardline.operators import lifecycle as L
+from shardline.operators.keys import key_set
 from shardline.operators.rollup import merge_partials
 from shardline.operators.versions import latest, latest_registers, latest_services, SERVICE_KEY
 from shardline.plans.common import n_rows
@@ -108,7 +109,7 @@ def apply_upsert(spark: SparkSession, table: str, batch: DataFrame,
     """
     stored = spark.table(table)
     batch = batch.withColumn("ym", year_month(month_of)).select(*stored.columns)
-    ids = batch.select("id").distinct()
+    ids = key_set(batch, ["id"])
     old_rows = stored.join(ids, "id", "left_semi")
     winners = latest(old_rows.unionByName(batch), SERVICE_KEY)
     touched = L.present_partitions(old_rows.select("ym").unionByName(winners.select("ym")), ["ym"])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shardline.functions.columns import md5_prefix_value, md5_shard, year_month
 from shardline.operators import versions as V
+from shardline.operators.keys import rows_with_keys
 from shardline.plans.common import n_rows, to_date_lit
 from shardline.sources.tables import read_table
 
@@ -47,10 +48,10 @@ def current_of_matching(df: DataFrame, condition: F.Column) -> DataFrame:
 
     A lookup by person or organisation must judge the current row, yet ranking the whole table is
     wasteful: the ids touched by the condition are found from the pushed-down filter, their rows are
-    taken by a semi join, and only those are ranked. The caller filters the current rows again.
+    taken by a semi join (broadcast when the id set is counted small, so the table is filtered in
+    place rather than shuffled), and only those are ranked. The caller filters the current rows again.
     """
-    ids = df.filter(condition).select("id").distinct()
-    return V.latest_services(df.join(ids, "id", "left_semi"))
+    return V.latest_services(rows_with_keys(df, df.filter(condition), ["id"]))
 
 
 def _register_totals(regs: DataFrame) -> DataFrame:
@@ -546,9 +547,10 @@ def services_without_register(spark: SparkSession, base: str) -> DataFrame:
     """Current services that no current register points at, by id.
 
     A register key (medical_service_id, id) has a current row exactly when it has any stored row,
-    so the anti join reads only the registers' service id column and ranks no register versions.
+    so the anti join reads only the registers' service id column and ranks no register versions; the
+    ids are deduplicated on the map side before they are shuffled.
     """
-    regs = registers(spark, base).select(F.col("medical_service_id").alias("id"))
+    regs = registers(spark, base).select(F.col("medical_service_id").alias("id")).distinct()
     return (current_services(spark, base).join(regs, "id", "left_anti")
             .select("id", "service_date", "person_id", "service_code", "customer_org_id", "performer_org_id",
                     "cost", "version")
