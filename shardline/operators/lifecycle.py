@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardline.session import shared_root
-from shardline.sources.layout import (drop_partition, list_partitions, overwrite_partitions,
+from shardline.sources.layout import (add_bloom_filters, drop_partition, list_partitions, overwrite_partitions,
                                       partition_columns)
 
 
@@ -136,3 +136,24 @@ def superseded_partitions(spark: SparkSession, table: str, keys: Sequence[str],
     losers = (stored.join(winners, list(keys), "left")
               .filter(F.col("_win").isNull() | (F.col("id_clickhouse") != F.col("_win"))))
     return [{c: v for c, v in zip(cols, vals)} for vals in present_partitions(losers, cols)]
+
+
+def rebuild_skip_index(spark: SparkSession, table: str, columns: Sequence[str],
+                       partitions: list[dict[str, str]] | None = None) -> list[dict[str, str]]:
+    """Add bloom filters on ``columns`` to a stored table and build them for rows already stored.
+
+    The filters become a table option, so later writes carry them; the chosen partitions (all by
+    default) are then rewritten from a checkpoint of their own rows, sorted by the table's sort key
+    as before, so rows are unchanged. An unpartitioned table is rewritten whole. Returns the
+    partitions rewritten.
+    """
+    add_bloom_filters(spark, table, columns)
+    stored = spark.table(table)
+    if not partition_columns(spark, table):
+        shared_root(spark)
+        overwrite_partitions(spark, stored.checkpoint(eager=True), table)
+        return []
+    specs = partitions if partitions is not None else list_partitions(spark, table)
+    if specs:
+        rewrite_partitions(spark, table, specs, stored.filter(_spec_filter(specs)))
+    return specs

@@ -86,6 +86,16 @@ def append_rows(spark: SparkSession, df: DataFrame, table: str) -> None:
     out.write.insertInto(table)
 
 
+def add_bloom_filters(spark: SparkSession, table: str, columns: Sequence[str]) -> None:
+    """Make every later write of ``table`` carry parquet bloom filters on ``columns``.
+
+    The writer option becomes a table option, so inserts and partition overwrites pick it up; files
+    already stored keep their old footers until their partition is rewritten.
+    """
+    opts = ", ".join(f"'parquet.bloom.filter.enabled#{_check_name(c)}' = 'true'" for c in columns)
+    spark.sql(f"ALTER TABLE {table} SET SERDEPROPERTIES ({opts})")
+
+
 def partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 

@@ -64,3 +64,61 @@ def test_session_lookup_uses_the_index_and_matches_a_scan(spark, small):
     assert "EqualTo(session_id" in plan
     want = raw.filter(F.col("session_id") == sid).dropDuplicates(["event_id"]).count()
     assert got.count() == want
+
+
+def _bloom_bytes(spark, table):
+    """Per stored file, the bytes between the last data page and the footer: column and offset
+    indexes take a few hundred, a bloom filter adds its bit set."""
+    import glob
+    import os
+    import struct
+
+    import pyarrow.parquet as pq
+    loc = (spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter("col_name = 'Location'").first()[1]
+           .replace("file:", ""))
+    out = []
+    for path in glob.glob(os.path.join(loc, "**", "*.parquet"), recursive=True):
+        size = os.path.getsize(path)
+        with open(path, "rb") as fh:
+            fh.seek(size - 8)
+            footer = struct.unpack("<i", fh.read(4))[0]
+        md = pq.ParquetFile(path).metadata
+        end = 0
+        for i in range(md.num_row_groups):
+            for j in range(md.num_columns):
+                c = md.row_group(i).column(j)
+                start = c.dictionary_page_offset if c.has_dictionary_page else c.data_page_offset
+                end = max(end, start + c.total_compressed_size)
+        out.append(size - 8 - footer - end)
+    return out
+
+
+def test_skip_index_rebuild_keeps_rows_and_adds_bloom_filters(spark, odd):
+    from shardline.operators.lifecycle import rebuild_skip_index
+    from shardline.sources.layout import run_database
+    table = f"{run_database(spark, 'rebuild_case')}.web_events"
+    loads.load(spark, loads.clean_web_events(read_table(spark, odd, "web_events")), table, "event_time",
+               ["user_id", "event_time", "event_id"], 3)
+    before = spark.table(table).checkpoint(eager=True)
+    assert max(_bloom_bytes(spark, table)) < 4096
+    specs = rebuild_skip_index(spark, table, ["session_id"])
+    assert specs
+    after = spark.table(table)
+    assert after.count() == before.count()
+    assert after.exceptAll(before).count() == 0 and before.exceptAll(after).count() == 0
+    props = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter("col_name = 'Storage Properties'").first()[1]
+    assert "parquet.bloom.filter.enabled#session_id=true" in props
+    assert min(_bloom_bytes(spark, table)) > 4096
+
+
+def test_lookup_after_rebuild_equals_raw_lookup(spark, odd):
+    raw = read_table(spark, odd, "web_events")
+    sid = loads.busiest_session(raw)
+    got = loads.skip_rebuild(spark, odd).collect()
+    want = (raw.filter(F.col("session_id") == sid).dropDuplicates(["event_id"])
+            .select("event_id", "user_id", F.lower(F.trim("event_type")).alias("event_type"), "page_url",
+                    "event_time"))
+    quarantined = raw.dropDuplicates(["event_id"]).filter(
+        " or ".join(f"{c} is null" for c in raw.columns)).select("event_id")
+    want = want.join(quarantined, "event_id", "left_anti").orderBy("event_time", "event_id").collect()
+    assert got == want and got
