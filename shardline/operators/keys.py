@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from shardline.session import shared_root
+
 _UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
           "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
 
@@ -47,6 +49,7 @@ def key_set(keys: DataFrame, cols: Sequence[str]) -> DataFrame:
     nonnull = F.lit(True)
     for c in cols:
         nonnull = nonnull & F.col(c).isNotNull()
+    shared_root(keys.sparkSession)
     stored = keys.select(*cols).filter(nonnull).distinct().checkpoint(eager=True)
     limit = broadcast_threshold(keys.sparkSession)
     small = limit > 0 and stored.count() * key_row_bytes(stored) <= limit
