@@ -50,20 +50,24 @@ def collapse(df: DataFrame, sort_key: Sequence[str],
 
 
 def latest_with_ties(df: DataFrame, keys: Sequence[str] = SERVICE_KEY, version: str = "version") -> DataFrame:
-    """Every row whose version equals its key's greatest version; retried copies all stay."""
-    w = Window.partitionBy(*keys)
-    return (df.withColumn("_top", F.max(version).over(w))
-            .filter(F.col(version) == F.col("_top")).drop("_top"))
+    """Every row whose version equals its key's greatest version; retried copies all stay.
+
+    The greatest version per key is a partial (map-side) aggregate, and the rows are taken by a
+    semi join on (key, version) rather than a window over each key: a key holding a large share of
+    all rows then lands in a join partition that adaptive execution splits over several tasks,
+    where a window would sort all of that key's rows in one.
+    """
+    top = df.groupBy(*keys).agg(F.max(version).alias(version))
+    return df.join(top, [*keys, version], "left_semi").select(*df.columns)
 
 
 def latest_by_subquery(df: DataFrame, keys: Sequence[str] = SERVICE_KEY, version: str = "version") -> DataFrame:
     """The older form of the current view: rows whose (key, version) is in the per-key maximum.
 
     Planned as an aggregate and a join back to the table; it keeps retried copies, like
-    ``latest_with_ties``, and reads the table twice.
+    ``latest_with_ties`` (the same plan), and reads the table twice.
     """
-    top = df.groupBy(*keys).agg(F.max(version).alias(version))
-    return df.join(top, [*keys, version], "left_semi").select(*df.columns)
+    return latest_with_ties(df, keys, version)
 
 
 def rows_and_ids(df: DataFrame, label_col: str, label: str, id_col: str = "id",

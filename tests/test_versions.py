@@ -53,3 +53,17 @@ def test_upsert_equals_current_of_all_and_is_idempotent(spark, small):
 def test_latest_by_other_keys(spark):
     df = spark.createDataFrame([(1, "x", 5), (1, "x", 7), (1, "y", 1)], "k bigint, t string, v bigint")
     assert sorted(tuple(r) for r in latest(df, ["k", "t"], ["v"]).collect()) == [(1, "x", 7), (1, "y", 1)]
+
+
+def test_latest_with_ties_equals_brute_force_on_a_hot_key(spark):
+    rows = [("hot", v % 4, f"r{v}") for v in range(60)]
+    rows += [("hot", 3, "copy-a"), ("hot", 3, "copy-b"), ("a", 1, "a1"), ("a", 2, "a2"), ("b", None, "b0"),
+             ("c", 5, "c5"), ("c", 5, "c5-again")]
+    df = spark.createDataFrame(rows, "id string, version int, tag string")
+    tops = {}
+    for i, v, _ in rows:
+        if v is not None:
+            tops[i] = max(tops.get(i, v), v)
+    want = sorted(r for r in rows if r[1] is not None and r[1] == tops.get(r[0]))
+    got = sorted(tuple(r) for r in latest_with_ties(df, ["id"]).collect())
+    assert got == want
