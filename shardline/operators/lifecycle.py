@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardline.operators.keys import rows_with_keys
 from shardline.session import shared_root
 from shardline.sources.layout import (add_bloom_filters, drop_partition, list_partitions, overwrite_partitions,
                                       partition_columns)
@@ -96,15 +97,15 @@ def compact_by_key(spark: SparkSession, table: str, keys: Sequence[str],
 
     A key's current row may sit in another partition than its older rows, so the keys found in the
     chosen partitions are ranked over all their stored rows (a semi join limits the ranking to
-    those keys); each chosen partition then keeps the current rows that lie in it.
+    those keys, broadcast when the key set is counted small, so compacting a few partitions does
+    not shuffle the whole table); each chosen partition then keeps the current rows that lie in it.
     """
     stored = spark.table(table)
     specs = partitions if partitions is not None else list_partitions(spark, table)
     if not specs:
         return
     in_chosen = _spec_filter(specs)
-    touched = stored.filter(in_chosen).select(*keys).distinct()
-    winners = current(stored.join(touched, list(keys), "left_semi"))
+    winners = current(rows_with_keys(stored, stored.filter(in_chosen), keys))
     rewrite_partitions(spark, table, specs, winners.filter(in_chosen).select(*stored.columns))
 
 
