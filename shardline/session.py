@@ -21,6 +21,11 @@ TUNING_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Stream state (the event ids seen by the dedup) lives in RocksDB on executor disk, not on the
+    # JVM heap, and each micro-batch checkpoints only the changed state.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
