@@ -128,17 +128,6 @@ def collapse_in_place(spark: SparkSession, table: str, current: Callable[[DataFr
                            staged=True)
 
 
-def superseded_partitions(spark: SparkSession, table: str, keys: Sequence[str],
-                          current: Callable[[DataFrame], DataFrame]) -> list[dict[str, str]]:
-    """Partitions holding at least one row that is not its key's current row."""
-    stored = spark.table(table)
-    cols = partition_columns(spark, table)
-    winners = current(stored).select(*keys, F.col("id_clickhouse").alias("_win"))
-    losers = (stored.join(winners, list(keys), "left")
-              .filter(F.col("_win").isNull() | (F.col("id_clickhouse") != F.col("_win"))))
-    return [{c: v for c, v in zip(cols, vals)} for vals in present_partitions(losers, cols)]
-
-
 def rebuild_skip_index(spark: SparkSession, table: str, columns: Sequence[str],
                        partitions: list[dict[str, str]] | None = None) -> list[dict[str, str]]:
     """Add bloom filters on ``columns`` to a stored table and build them for rows already stored.
