@@ -24,7 +24,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     that is used several times is computed once.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
