@@ -259,3 +259,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate components of the whole ``documents`` table: five-word shingles, similarity 0.75 or more."""
     return near_duplicates(read_corpus(spark, folder, "documents"))
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The given documents without near duplicates: of each component the document with the smallest id stays."""
+    groups = near_duplicates(docs)
+    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
