@@ -62,7 +62,7 @@ def least_common(n: np.ndarray, percent: int) -> np.ndarray:
 
 def _spare(common: np.ndarray) -> np.ndarray:
     """How many common shingles the first pass asks for, of those that are certain."""
-    return np.maximum(1, common // 8)
+    return np.maximum(1, common // 12)
 
 
 def _keys(size: int):
@@ -76,8 +76,9 @@ def _keys(size: int):
 
 
 def _first_shingles(size: int, percent: int):
-    """Rows (shingle, key, n, hits) of the first shingles by hash. A shingle that several classes of a batch
-    have is one row without key, and its classes get it counted in a row of their own (hits)."""
+    """Rows (shingle, key, hits) of the first shingles by hash. A shingle that several classes of a batch have is one
+    row without key, and its classes get it counted in a row of their own (hits). Six bytes of a hash are enough to
+    find shared shingles: one taken for another by chance keeps a class that could have gone."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 4 << 20):
             sets, counts = shingle_sets(batch.column("text"), size)
@@ -95,14 +96,15 @@ def _first_shingles(size: int, percent: int):
             lone, head = ~same[1:] & ~same[:-1], same[1:] & ~same[:-1]
             hits = np.bincount(owner[~lone], minlength=len(counts))
             own = np.flatnonzero(hits)
-            empty = np.zeros(int(head.sum()), np.int64)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate([tokens[lone], tokens[head], mix(keys[own].view(np.uint64))]).view(np.int64)),
-                pa.array(np.concatenate([keys[owner[lone]], empty, keys[own]]),
-                         mask=np.concatenate([np.zeros(lone.sum(), bool), np.ones(len(empty), bool), np.zeros(len(own), bool)])),
-                pa.array(np.concatenate([counts[owner[lone]], empty, counts[own]]).astype(np.int32)),
-                pa.array(np.concatenate([np.zeros(lone.sum() + len(empty), np.int32), hits[own].astype(np.int32)])),
-            ], ["shingle", "key", "n", "hits"])
+            none = np.zeros(int(head.sum()), np.int64)
+            shingle = np.concatenate([tokens[lone], tokens[head], mix(keys[own].view(np.uint64))]) >> np.uint64(16)
+            key = np.concatenate([keys[owner[lone]], none, keys[own]])
+            is_head = np.repeat([False, True, False], [lone.sum(), len(none), len(own)])
+            is_sum = np.repeat([False, True], [lone.sum() + len(none), len(own)])
+            found = np.zeros(len(key), np.int32)
+            found[is_sum] = hits[own]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shingle.view(np.int64)), pa.array(key, mask=is_head), pa.array(found, mask=~is_sum)], ["shingle", "key", "hits"])
     return run
 
 
@@ -205,24 +207,24 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     keys = stored(docs.mapInArrow(_keys(size), "id long, n long, key long, key2 long"), "set_keys")
 
     # classes with enough shingles in common with others among their first ones
-    first = docs.mapInArrow(_first_shingles(size, percent), "shingle long, key long, n int, hits int")
-    plain = F.when(F.col("hits") == 0, F.col("key"))
-    shared = f"min(if(hits = 0, key, null)) over (partition by shingle) != max(if(hits = 0, key, null)) over (partition by shingle)"
-    several = "max(key is null) over (partition by shingle)"
-    lowest = F.ceil(F.ceil(F.col("n") * percent / 100) * percent / 100)
-    alive = (first.selectExpr("key", "n", "hits", f"coalesce({shared}, false) or {several} as shared")
-             .where("key is not null and (hits > 0 or shared)")
-             .groupBy("key", "n").agg(F.sum(F.greatest("hits", F.lit(1))).alias("hits"))
-             .where(F.col("hits") >= F.greatest(F.lit(1), F.floor(lowest / 8))).select("key"))
-    chosen = keys.where("id is not null").groupBy("key", "key2").agg(F.min("id").alias("id")).join(alive, "key", "left_semi")
+    first = docs.mapInArrow(_first_shingles(size, percent), "shingle long, key long, hits int")
+    plain = "if(hits is null, key, null)"
+    alive = (first.selectExpr("key", "hits", f"""coalesce(min({plain}) over same != max({plain}) over same, false)
+                              or max(key is null) over same as shared""".replace("over same", "over (partition by shingle)"))
+             .where("key is not null and (hits is not null or shared)")
+             .groupBy("key").agg(F.sum(F.coalesce("hits", F.lit(1))).alias("hits")))
+    smallest = F.ceil(F.ceil(F.col("n") * percent / 100) * percent / 100)  # what the smallest set it can be linked to asks for
+    chosen = (keys.where("id is not null").groupBy("key", "key2", "n").agg(F.min("id").alias("id")).join(alive, "key")
+              .where(F.col("hits") >= F.greatest(F.lit(1), F.floor(smallest / 12))))
     sets = stored(docs.join(chosen.select("id", "key"), "id")
                   .mapInArrow(_whole_sets(size), "key long, n int, shingles array<long>"), "sets")
 
     # index entries
-    tokens = sets.select("key", "n", F.explode("shingles").alias("shingle"))
+    tokens = sets.select("key", F.explode("shingles").alias("shingle"))
     classes = tokens.groupBy("shingle").agg(F.count("*").cast("int").alias("classes")).where("classes > 1")
-    entries = stored(tokens.join(classes, "shingle").groupBy("key", "n")
+    entries = stored(tokens.join(classes, "shingle").groupBy("key")
                      .agg(F.collect_set(F.struct("shingle", "classes")).alias("shared"))
+                     .join(sets.select("key", "n").distinct(), "key").select("key", "n", "shared")
                      .where(F.size("shared") * 100 >= F.col("n") * percent)
                      .mapInArrow(_entries(percent), "entry long, key long, n int, most int, own float"), "entries")
 
