@@ -62,7 +62,7 @@ def least_common(n: np.ndarray, percent: int) -> np.ndarray:
 
 def _spare(common: np.ndarray) -> np.ndarray:
     """How many common shingles the first pass asks for, of those that are certain."""
-    return np.maximum(1, common // 12)
+    return np.maximum(1, common // 8)
 
 
 def _keys(size: int):
@@ -215,7 +215,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
              .groupBy("key").agg(F.sum(F.coalesce("hits", F.lit(1))).alias("hits")))
     smallest = F.ceil(F.ceil(F.col("n") * percent / 100) * percent / 100)  # what the smallest set it can be linked to asks for
     chosen = (keys.where("id is not null").groupBy("key", "key2", "n").agg(F.min("id").alias("id")).join(alive, "key")
-              .where(F.col("hits") >= F.greatest(F.lit(1), F.floor(smallest / 12))))
+              .where(F.col("hits") >= F.greatest(F.lit(1), F.floor(smallest / 8))))
     sets = stored(docs.join(chosen.select("id", "key"), "id")
                   .mapInArrow(_whole_sets(size), "key long, n int, shingles array<long>"), "sets")
 
