@@ -92,7 +92,8 @@ def _first_shingles(size: int, percent: int):
             owner = np.repeat(np.arange(len(counts)), take)
             order = np.argsort(tokens, kind="stable")
             tokens, owner = tokens[order], owner[order]
-            same = np.concatenate([[False], tokens[1:] == tokens[:-1], [False]])
+            same = np.zeros(len(tokens) + 1, bool)
+            same[1:-1] = tokens[1:] == tokens[:-1]
             lone, head = ~same[1:] & ~same[:-1], same[1:] & ~same[:-1]
             hits = np.bincount(owner[~lone], minlength=len(counts))
             own = np.flatnonzero(hits)

@@ -75,11 +75,13 @@ class PieceCounter:
         return count[n]
 
     def count_texts(self, texts: pa.Array) -> np.ndarray:
-        """Tokens of each text, with one space put before it. A null or empty text has none."""
+        """Tokens of each text, with a space put before it if it has none there. A null or empty text has none."""
         raw, at = text_bytes(texts)
         full = np.flatnonzero(np.diff(at))
-        raw = np.insert(raw, at[full], 32)
-        at = at + np.concatenate([[0], np.cumsum(np.diff(at) > 0)])
+        bare = full[raw[at[full]] != 32]
+        more = np.zeros(len(at), np.int64)
+        more[bare + 1] = 1
+        raw, at = np.insert(raw, at[bare], 32), at + np.cumsum(more)
         if not len(raw):
             return np.zeros(len(at) - 1, np.int64)
         space = raw == 32
