@@ -109,20 +109,20 @@ def compact_by_key(spark: SparkSession, table: str, keys: Sequence[str],
     rewrite_partitions(spark, table, specs, winners.filter(in_chosen).select(*stored.columns))
 
 
-def collapse_in_place(spark: SparkSession, table: str, current: Callable[[DataFrame], DataFrame],
-                      row_id: str = "id_clickhouse") -> None:
+def collapse_in_place(spark: SparkSession, table: str, current: Callable[[DataFrame], DataFrame]) -> None:
     """Reduce a stored versioned table to its current rows, rewriting only partitions that change.
 
-    The table is ranked once; the current rows are checkpointed, the partitions holding any other
-    row are found by an anti join on the unique row id, and only those are rewritten with the
-    current rows that lie in them. Keys whose versions span partitions collapse too.
+    The table is ranked once and the current rows are checkpointed. They are a subset of the stored rows,
+    so a partition changes exactly if it has more stored rows than current ones; only those are rewritten
+    with the current rows that lie in them. Keys whose versions span partitions collapse too.
     """
     shared_root(spark)
     stored = spark.table(table)
     cols = partition_columns(spark, table)
     winners = current(stored).checkpoint(eager=True)
-    losers = stored.join(winners.select(row_id), row_id, "left_anti")
-    specs = [dict(zip(cols, vals)) for vals in sorted(present_partitions(losers, cols))]
+    per_partition = lambda df: {tuple(str(v) for v in row[:-1]): row[-1] for row in df.groupBy(*cols).count().collect()}
+    before, after = per_partition(stored), per_partition(winners)
+    specs = [dict(zip(cols, vals)) for vals in sorted(before) if before[vals] != after.get(vals, 0)]
     if specs:
         rewrite_partitions(spark, table, specs, winners.filter(_spec_filter(specs)).select(*stored.columns),
                            staged=True)

@@ -4,8 +4,9 @@ The batch list is the calendar months from the start month to the end month, hal
 [first day, first day of next month). Each month is one Spark job: a range read whose filter reaches
 the source scan, written into the target's month partition by dynamic overwrite, so re-running a
 month replaces it and a retry can never store a row twice. A progress table records finished
-months; a restarted run resumes at the first unfinished one. Counts per month are taken with one
-aggregate over the source before the copy and one over the target after it, not per month.
+months with the rows they copied; a restarted run resumes at the first unfinished one. The copy is
+verified against these recorded counts, so a run that stopped in the collapse, or had finished, can be
+started again: it copies nothing twice and gives the same report.
 """
 
 from __future__ import annotations
@@ -62,9 +63,10 @@ def finished_months(spark: SparkSession, target: str) -> set[str]:
 
 
 def _mark_finished(spark: SparkSession, target: str, months: list[tuple[str, int]]) -> None:
+    """Record months and the rows copied in each."""
     now = dt.datetime.now(dt.timezone.utc)
     row = spark.createDataFrame([(m, n, now) for m, n in months],
-                                "year_month string, source_rows bigint, finished_at timestamp")
+                                "year_month string, copied_rows bigint, finished_at timestamp")
     table = _progress_table(target)
     if spark.catalog.tableExists(table):
         row.write.insertInto(table)
@@ -72,33 +74,15 @@ def _mark_finished(spark: SparkSession, target: str, months: list[tuple[str, int
         row.write.format("parquet").saveAsTable(table)
 
 
-def group_batches(plan: Sequence, rows_per_job: int) -> list[list]:
-    """Consecutive months grouped so each job copies about ``rows_per_job`` rows at most.
-
-    A month larger than the budget is a job of its own; months are never split.
-    """
-    groups, current, size = [], [], 0
-    for b in plan:
-        if current and size + b["source_rows"] > rows_per_job:
-            groups.append(current)
-            current, size = [], 0
-        current.append(b)
-        size += b["source_rows"]
-    if current:
-        groups.append(current)
-    return groups
-
-
 def copy_months(spark: SparkSession, source: DataFrame, target: str, date_col: str,
                 start: dt.date | str, end: dt.date | str, bucket_key: str, shards: int,
-                sort_by: Sequence[str], rows_per_job: int = 5_000_000,
+                sort_by: Sequence[str],
                 after_batch: Callable[[str], None] | None = None) -> DataFrame:
     """Copy the source by month batches into ``target`` (created when missing); returns the batch
     list with source rows per month. Months finished by an earlier run are skipped.
 
-    Consecutive unfinished months share one job up to ``rows_per_job`` source rows; every month
-    in a job is its own partition and is replaced as a whole, and is marked finished only after
-    the job commits.
+    Each month is one job and one partition, replaced as a whole, and is marked finished after the job
+    commits. Months without source rows need no job.
     """
     batches = rows_per_batch(month_batches(spark, start, end), source, date_col).checkpoint(eager=True)
     plan = batches.orderBy("year_month").collect()
@@ -109,23 +93,24 @@ def copy_months(spark: SparkSession, source: DataFrame, target: str, date_col: s
     done = finished_months(spark, target)
     typ = source.schema[date_col].dataType
     todo = [b for b in plan if b["year_month"] not in done]
-    for group in group_batches(todo, rows_per_job):
-        for b in group:
-            if b["source_rows"] == 0:
-                drop_partition(spark, target, {"ym": int(b["year_month"].replace("-", ""))})
-        filled = [b for b in group if b["source_rows"] > 0]
-        if filled:
-            lo, hi = filled[0]["start_date"], filled[-1]["end_date"]
-            rows = with_ym.filter((F.col(date_col) >= F.lit(lo).cast(typ)) & (F.col(date_col) < F.lit(hi).cast(typ)))
+    empty = [b["year_month"] for b in todo if b["source_rows"] == 0]
+    for month in empty:
+        drop_partition(spark, target, {"ym": int(month.replace("-", ""))})
+    if empty:
+        _mark_finished(spark, target, [(month, 0) for month in empty])
+    for b in todo:
+        if b["source_rows"] > 0:
+            rows = with_ym.filter((F.col(date_col) >= F.lit(b["start_date"]).cast(typ))
+                                  & (F.col(date_col) < F.lit(b["end_date"]).cast(typ)))
             overwrite_partitions(spark, rows, target)
-        _mark_finished(spark, target, [(b["year_month"], b["source_rows"]) for b in group])
+            copied = spark.table(target).filter(F.col("ym") == int(b["year_month"].replace("-", ""))).count()
+            _mark_finished(spark, target, [(b["year_month"], copied)])
         if after_batch is not None:
-            for b in group:
-                after_batch(b["year_month"])
+            after_batch(b["year_month"])
     return batches
 
 
-def copied_per_month(spark: SparkSession, target: str, name: str) -> DataFrame:
+def rows_per_month(spark: SparkSession, target: str, name: str) -> DataFrame:
     return (spark.table(target)
             .groupBy(F.format_string("%04d-%02d", (F.col("ym") / 100).cast("int"), F.col("ym") % 100)
                      .alias("year_month"))
@@ -135,17 +120,17 @@ def copied_per_month(spark: SparkSession, target: str, name: str) -> DataFrame:
 def migrate(spark: SparkSession, source: DataFrame, target: str, date_col: str, keys: Sequence[str],
             current: Callable[[DataFrame], DataFrame], start: dt.date | str = "2020-01-01",
             end: dt.date | str = "2025-01-12", shards: int = 3, sort_by: Sequence[str] = (),
-            collapse: bool = True, strict: bool = True, rows_per_job: int = 5_000_000,
+            collapse: bool = True, strict: bool = True,
             after_batch: Callable[[str], None] | None = None) -> DataFrame:
     """Profile, copy month by month, collapse to current rows and verify; one report row per batch.
 
-    Report columns: year_month, source_rows, copied_rows (target rows of the month before the
-    collapse) and current_rows (target rows of the month after it).
+    Report columns: year_month, source_rows, copied_rows (target rows of the month when it was copied) and current_rows (target rows of the month after it).
     """
     shared_root(spark)
     batches = copy_months(spark, source, target, date_col, start, end, keys[0], shards, sort_by,
-                          rows_per_job, after_batch)
-    report = (batches.join(copied_per_month(spark, target, "copied_rows"), "year_month", "left")
+                          after_batch)
+    copied = spark.table(_progress_table(target)).groupBy("year_month").agg(F.max_by("copied_rows", "finished_at").alias("copied_rows"))
+    report = (batches.join(copied, "year_month", "left")
               .withColumn("copied_rows", F.coalesce("copied_rows", F.lit(0)).cast("bigint")))
     report = report.checkpoint(eager=True)
     bad = report.filter(F.col("copied_rows") != F.col("source_rows")).select("year_month").collect()
@@ -153,7 +138,7 @@ def migrate(spark: SparkSession, source: DataFrame, target: str, date_col: str,
         raise MigrationMismatch("copied rows differ from source rows in " + ", ".join(r[0] for r in bad))
     if collapse:
         L.collapse_in_place(spark, target, current)
-    return (report.join(copied_per_month(spark, target, "current_rows"), "year_month", "left")
+    return (report.join(rows_per_month(spark, target, "current_rows"), "year_month", "left")
             .withColumn("current_rows", F.coalesce("current_rows", F.lit(0)).cast("bigint"))
             .select("year_month", "source_rows", "copied_rows", "current_rows")
             .orderBy("year_month"))

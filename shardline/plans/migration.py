@@ -52,14 +52,14 @@ def sample_slice(spark: SparkSession, base: str, start: dt.date | str = "2024-03
 
 def migrate_medical_services(spark: SparkSession, base: str, start: dt.date | str = "2020-01-01",
                              end: dt.date | str = "2025-01-12", shards: int = 3, target: str | None = None,
-                             collapse: bool = True, rows_per_job: int = 5_000_000,
+                             collapse: bool = True,
                              after_batch: Callable[[str], None] | None = None) -> DataFrame:
     """Copy services month by month of service_date into a table bucketed by id, then collapse."""
     source = read_table(spark, base, "medical_services")
     target = target or f"{run_database(spark, 'migrate_services')}.medical_services"
     return M.migrate(spark, source, target, "service_date", SERVICE_KEY, latest_services, start, end,
                      shards, ("id", "service_date", "version"), collapse=collapse,
-                     rows_per_job=rows_per_job, after_batch=after_batch)
+                     after_batch=after_batch)
 
 
 def migrate_service_registers(spark: SparkSession, base: str, start: dt.date | str = "2020-01-01",

@@ -261,7 +261,8 @@ def person_services(spark: SparkSession, base: str, person_id: str | None = None
     person = _busiest(ms_all, "person_id") if person_id is None else person_id
     ms = (current_of_matching(ms_all, F.col("person_id") == F.lit(person))
           .filter((F.col("person_id") == F.lit(person)) & (F.col("service_date") >= to_date_lit(start))))
-    regs = current_registers(spark, base).select(
+    own = rows_with_keys(registers(spark, base), ms.select(F.col("id").alias("medical_service_id")), ["medical_service_id"])
+    regs = V.latest_registers(own).select(
         F.col("medical_service_id").alias("id"), F.col("id").alias("register_id"), "payment_type_code",
         F.col("cost").alias("register_cost"), F.col("count").alias("register_count"))
     zero = F.lit(0).cast("decimal(18,2)")
@@ -484,7 +485,7 @@ def service_register_join(spark: SparkSession, base: str, since: dt.date | str =
     """Current services from ``since`` with their current registers, cost side by side; both sides
     stored bucketed by the service id so the join is co-located."""
     svc, reg = store_current(spark, base, buckets)
-    return join_current(spark, svc, reg, since).orderBy("id", "register_id")
+    return join_current(spark, svc, reg, since)
 
 
 SERVICE_REGISTER_JOIN_SQL = f"""
@@ -492,7 +493,6 @@ WITH {_CURRENT_SERVICES_CTE}, {_CURRENT_REGISTERS_CTE}
 SELECT ms.id, msr.id AS register_id, ms.service_date, ms.person_id, ms.cost AS service_cost, msr.payment_type_code,
        msr.cost AS register_cost, msr.count AS register_count
 FROM ms JOIN msr ON ms.id = msr.medical_service_id WHERE ms.service_date >= DATE '2024-01-01'
-ORDER BY 1, 2
 """
 
 

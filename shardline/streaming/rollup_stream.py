@@ -9,8 +9,8 @@ double. Reading the rollup sums the events of a group and counts its distinct us
 partials, which is exact whatever the batch sizes, and the partials stay far smaller than the
 events because a user's many events in one hour fold into one row.
 
-The dedup state grows with the number of distinct ids; ``dedupe_within`` bounds it with a
-watermark on event time when copies are known to arrive within that delay of each other.
+The dedup state holds every distinct id. A watermark would bound it, but also discard late events that
+are no copies, so there is none.
 """
 
 from __future__ import annotations
@@ -59,14 +59,10 @@ def partial_writer(target: str, group: Sequence[str], month_col: str,
     return write
 
 
-def start_rollup(events: DataFrame, id_col: str, time_col: str, target: str, checkpoint: str,
+def start_rollup(events: DataFrame, id_col: str, target: str, checkpoint: str,
                  group: Sequence[str], month_col: str, prepare_batch: Callable[[DataFrame], DataFrame],
-                 available_now: bool = True, dedupe_within: str | None = None) -> StreamingQuery:
-    if dedupe_within:
-        unique = events.withWatermark(time_col, dedupe_within).dropDuplicatesWithinWatermark([id_col])
-    else:
-        unique = events.dropDuplicates([id_col])
-    writer = (unique.writeStream.foreachBatch(partial_writer(target, group, month_col, prepare_batch))
+                 available_now: bool = True) -> StreamingQuery:
+    writer = (events.dropDuplicates([id_col]).writeStream.foreachBatch(partial_writer(target, group, month_col, prepare_batch))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -89,13 +85,13 @@ def _daily_batch(batch: DataFrame) -> DataFrame:
 
 def hourly_rollup_stream(events: DataFrame, target: str, checkpoint: str, **kw) -> StreamingQuery:
     """Hourly partials by (hour, type, country) of an app event stream."""
-    return start_rollup(events, "id", "event_time", target, checkpoint, HOURLY_GROUP, "event_hour",
+    return start_rollup(events, "id", target, checkpoint, HOURLY_GROUP, "event_hour",
                         _hourly_batch, **kw)
 
 
 def daily_stats_stream(events: DataFrame, target: str, checkpoint: str, **kw) -> StreamingQuery:
     """Daily partials by (date, country, type) of a web event stream."""
-    return start_rollup(events, "event_id", "event_time", target, checkpoint, DAILY_GROUP, "stat_date",
+    return start_rollup(events, "event_id", target, checkpoint, DAILY_GROUP, "stat_date",
                         _daily_batch, **kw)
 
 

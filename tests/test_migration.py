@@ -17,11 +17,6 @@ def test_month_batches_cover_the_range_once(spark):
     assert M.month_batches(spark, "2024-01-31", "2024-02-01").count() == 2
 
 
-def test_group_batches_respects_budget():
-    plan = [{"source_rows": n} for n in [5, 5, 20, 0, 1, 1]]
-    assert [len(g) for g in M.group_batches(plan, 10)] == [2, 1, 3]
-
-
 def test_copy_resumes_after_a_stop_and_reruns_add_nothing(spark, small):
     target = f"{run_database(spark, 'resume')}.medical_services"
     seen = []
@@ -32,16 +27,20 @@ def test_copy_resumes_after_a_stop_and_reruns_add_nothing(spark, small):
             raise RuntimeError("stopped")
 
     with pytest.raises(RuntimeError):
-        migration.migrate_medical_services(spark, small, target=target, rows_per_job=1,
-                                            after_batch=stop_after_two)
+        migration.migrate_medical_services(spark, small, target=target, after_batch=stop_after_two)
     assert 0 < len(M.finished_months(spark, target)) < 61
-    report = migration.migrate_medical_services(spark, small, target=target, collapse=False, rows_per_job=1)
+    report = migration.migrate_medical_services(spark, small, target=target, collapse=False)
     rows = report.collect()
     assert all(r["copied_rows"] == r["source_rows"] for r in rows)
     source = read_table(spark, small, "medical_services").filter(F.col("service_date") < F.lit("2025-02-01").cast("date"))
     assert spark.table(target).count() == source.count()
     migration.migrate_medical_services(spark, small, target=target, collapse=False)
     assert spark.table(target).count() == source.count()
+    # finished and collapsed, it can be run again and reports the same
+    first = migration.migrate_medical_services(spark, small, target=target).collect()
+    stored = sorted(spark.table(target).select("id_clickhouse").collect())
+    assert migration.migrate_medical_services(spark, small, target=target).collect() == first
+    assert sorted(spark.table(target).select("id_clickhouse").collect()) == stored
 
 
 def test_migration_collapses_to_current_rows(spark, small):
