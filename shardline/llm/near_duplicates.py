@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardline.llm.components import connected_components
@@ -194,6 +194,20 @@ def _pairs(met: DataFrame, percent: int) -> DataFrame:
             .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct())
 
 
+def _with_earlier(members: DataFrame, first: int = 16) -> DataFrame:
+    """Members with ``earlier``: which of the first entries of their class come before this one.
+
+    All classes have their entries in one order, in which ``most`` falls. Two classes that share an earlier entry have met
+    there, where the bound on what they have in common is the widest, and need not be paired again. ``first`` only sets how
+    many of these repeated meetings are seen: a pair's first meeting has no earlier one and is never left out.
+    """
+    order = Window.partitionBy("key").orderBy(F.desc("most"), "entry")
+    heads = (members.select("key", "most", "entry", F.row_number().over(order).alias("place")).where(F.col("place") <= first)
+             .groupBy("key").agg(F.collect_list(F.struct("most", "entry")).alias("head")))
+    before = F.filter("head", lambda f: (f["most"] > F.col("most")) | (f["most"] == F.col("most")) & (f["entry"] < F.col("entry")))
+    return members.join(heads, "key").withColumn("earlier", before["entry"]).drop("head")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5,
                     percent: int = 75) -> DataFrame:
     """Component of each document under the links described above.
@@ -244,10 +258,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     main = (members.groupBy("entry", "root").agg(F.count("*").alias("size"))
             .groupBy("entry").agg(F.max(F.struct("size", "root")).alias("main"), F.sum("size").alias("all"), F.count("*").alias("roots"))
             .where("roots > 1 and all > 2").select("entry", F.col("main.root").alias("main")))
-    open_ = stored(members.join(main, "entry"), "open_members")
-    side = F.struct("key", "n", "most", "root")
+    open_ = _with_earlier(stored(members.join(main, "entry"), "open_members"))
+    side = F.struct("key", "n", "most", "root", "earlier")
     across = (open_.select("entry", "main", side.alias("x")).join(open_.where("root != main").select("entry", side.alias("y")), "entry")
-              .where("x.root = main or x.root < y.root"))
+              .where("(x.root = main or x.root < y.root) and not arrays_overlap(x.earlier, y.earlier)"))
     late = stored(_linked(_pairs(across, percent).join(tried, ["a", "b"], "left_anti"), sets, percent), "late_links")
     links = tried.where("linked").select("a", "b").union(late.where("linked").select("a", "b"))
     roots = connected_components(links)
