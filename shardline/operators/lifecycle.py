@@ -62,7 +62,7 @@ def delete_before(spark: SparkSession, table: str, column: str, cutoff: Column |
     """Remove rows with ``column < cutoff`` from a table partitioned by ``part_col`` = part_of(column).
 
     Partitions wholly before the cutoff's partition are dropped; the cutoff's own partition is
-    rewritten with the rows at or after the cutoff (or dropped when none stay).
+    rewritten with the rows at or after the cutoff (or dropped when none stay), if any row leaves it.
     """
     cut = cutoff if isinstance(cutoff, Column) else F.lit(cutoff)
     cut_part = spark.range(1).select(part_of(cut).cast("string").alias("p")).first()["p"]
@@ -77,8 +77,10 @@ def delete_before(spark: SparkSession, table: str, column: str, cutoff: Column |
             drop_partition(spark, table, spec)
     holding = [s for s in list_partitions(spark, table) if str(s[part_col]) == str(cut_part)]
     if holding:
-        kept = spark.table(table).filter(_spec_filter(holding)).filter(F.col(column) >= cut)
-        rewrite_partitions(spark, table, holding, kept)
+        rows = spark.table(table).filter(_spec_filter(holding))
+        stays = F.coalesce(F.col(column) >= cut, F.lit(False))
+        if not rows.filter(~stays).isEmpty():
+            rewrite_partitions(spark, table, holding, rows.filter(stays))
 
 
 def compact(spark: SparkSession, table: str, collapse: Callable[[DataFrame], DataFrame],

@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardline.functions.columns import year_month
+from shardline.functions.columns import with_shard, year_month
 from shardline.operators import lifecycle as L
 from shardline.session import shared_root
 from shardline.sources.layout import drop_partition, overwrite_partitions, save_layout
@@ -75,7 +75,7 @@ def _mark_finished(spark: SparkSession, target: str, months: list[tuple[str, int
 
 
 def copy_months(spark: SparkSession, source: DataFrame, target: str, date_col: str,
-                start: dt.date | str, end: dt.date | str, bucket_key: str, shards: int,
+                start: dt.date | str, end: dt.date | str, shard_key: str, shards: int,
                 sort_by: Sequence[str],
                 after_batch: Callable[[str], None] | None = None) -> DataFrame:
     """Copy the source by month batches into ``target`` (created when missing); returns the batch
@@ -83,13 +83,16 @@ def copy_months(spark: SparkSession, source: DataFrame, target: str, date_col: s
 
     Each month is one job and one partition, replaced as a whole, and is marked finished after the job
     commits. Months without source rows need no job.
+
+    ``shard`` (by md5 of the shard key) is a stored column that leads the sort order inside files, so a read of one
+    shard skips the others' row groups, while the number of tasks follows the data and not the number of shards.
     """
     batches = rows_per_batch(month_batches(spark, start, end), source, date_col).checkpoint(eager=True)
     plan = batches.orderBy("year_month").collect()
     db, name = target.split(".", 1)
-    with_ym = source.withColumn("ym", year_month(date_col))
+    with_ym = with_shard(source, shard_key, shards, "md5").withColumn("ym", year_month(date_col))
     if not spark.catalog.tableExists(target):
-        save_layout(with_ym.limit(0), db, name, ["ym"], sort_by, buckets=(shards, bucket_key))
+        save_layout(with_ym.limit(0), db, name, ["ym"], ("shard", *sort_by))
     done = finished_months(spark, target)
     typ = source.schema[date_col].dataType
     todo = [b for b in plan if b["year_month"] not in done]

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardline.functions.columns import json_amount, json_amount_text
+from shardline.functions.columns import json_amount, json_amount_text, year_month
 from shardline.operators.rollup import daily_users_from_sketches, hourly, hourly_sketches
 from shardline.plans.common import n_rows
+from shardline.sources.layout import overwrite_partitions, run_database, save_layout
 from shardline.sources.tables import app_events, read_table
 
 
@@ -99,7 +100,21 @@ FROM e GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
 """
 
 
-def rollup_users_sketch(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct users per day from merged hourly sketches, beside the over-counting hourly sum."""
-    return daily_users_from_sketches(hourly_sketches(
-        app_events(spark, base, ["user_id", "event_time", "event_type", "country"])))
+def store_user_summaries(spark: SparkSession, base: str, table: str | None = None) -> str:
+    """Keep one summary of the users of each hour, type and country in a table by month; returns its name.
+
+    The months that the events lie in are replaced, so a repeated run leaves the table as it was."""
+    events = app_events(spark, base, ["user_id", "event_time", "event_type", "country"])
+    summaries = hourly_sketches(events).withColumn("ym", year_month("event_hour"))
+    table = table or f"{run_database(spark, 'user_summaries')}.hourly_users"
+    if spark.catalog.tableExists(table):
+        overwrite_partitions(spark, summaries, table)
+        return table
+    return save_layout(summaries, *table.split(".", 1), ["ym"], ("event_hour",))
+
+
+def rollup_users_sketch(spark: SparkSession, base: str, summaries: str | None = None) -> DataFrame:
+    """Distinct users per day from merged hourly sketches, beside the over-counting hourly sum.
+
+    ``summaries`` names a table kept by ``store_user_summaries``; the events are then not read. Without one it is made first."""
+    return daily_users_from_sketches(spark.table(summaries or store_user_summaries(spark, base)))

@@ -54,7 +54,7 @@ def migrate_medical_services(spark: SparkSession, base: str, start: dt.date | st
                              end: dt.date | str = "2025-01-12", shards: int = 3, target: str | None = None,
                              collapse: bool = True,
                              after_batch: Callable[[str], None] | None = None) -> DataFrame:
-    """Copy services month by month of service_date into a table bucketed by id, then collapse."""
+    """Copy services month by month of service_date into a table sharded by id, then collapse."""
     source = read_table(spark, base, "medical_services")
     target = target or f"{run_database(spark, 'migrate_services')}.medical_services"
     return M.migrate(spark, source, target, "service_date", SERVICE_KEY, latest_services, start, end,
@@ -65,7 +65,7 @@ def migrate_medical_services(spark: SparkSession, base: str, start: dt.date | st
 def migrate_service_registers(spark: SparkSession, base: str, start: dt.date | str = "2020-01-01",
                               end: dt.date | str = "2025-01-12", shards: int = 3, target: str | None = None,
                               after_batch: Callable[[str], None] | None = None) -> DataFrame:
-    """Copy registers month by month of insert time into a table bucketed by medical_service_id,
+    """Copy registers month by month of insert time into a table sharded by medical_service_id,
     then collapse versions of one key across months."""
     source = read_table(spark, base, "service_registers")
     target = target or f"{run_database(spark, 'migrate_registers')}.service_registers"
@@ -78,7 +78,7 @@ def verify_source_target(spark: SparkSession, base: str) -> DataFrame:
     source = read_table(spark, base, "medical_services")
     target = f"{run_database(spark, 'verify_services')}.medical_services"
     migrate_medical_services(spark, base, target=target, collapse=False)
-    copied = spark.table(target).drop("ym")
+    copied = spark.table(target).drop("ym", "shard")
 
     def stats(df: DataFrame, label: str) -> DataFrame:
         return df.agg(n_rows("total_rows"), F.count_distinct("id").alias("unique_ids"),

@@ -14,7 +14,8 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,18 @@ def run_database(spark: SparkSession, job: str) -> str:
     return name
 
 
+@contextmanager
+def temporary_database(spark: SparkSession, job: str) -> Iterator[str]:
+    """A run database that is dropped with its tables and files when the block ends.
+
+    Pass its tables as targets of jobs whose results are only needed inside the block."""
+    name = run_database(spark, job)
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
+
+
 def arrange(df: DataFrame, partition_cols: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrame:
     """Rebalance on the partition columns and sort inside partitions for the write."""
     out = df.hint("rebalance", *partition_cols) if partition_cols else df.hint("rebalance")

@@ -9,14 +9,18 @@ double. Reading the rollup sums the events of a group and counts its distinct us
 partials, which is exact whatever the batch sizes, and the partials stay far smaller than the
 events because a user's many events in one hour fold into one row.
 
+Finished batches can be merged (``merge_batches``), so that reads do not open files for every batch there ever was.
+
 The dedup state holds every distinct id. A watermark would bound it, but also discard late events that
 are no copies, so there is none.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -95,9 +99,47 @@ def daily_stats_stream(events: DataFrame, target: str, checkpoint: str, **kw) ->
                         _daily_batch, **kw)
 
 
+def _last_merge(spark: SparkSession, target: str) -> tuple[int, str] | None:
+    """The last batch that is merged, and the folder with the merged partials."""
+    try:
+        merges = spark.read.schema("upto bigint, folder string").parquet(f"{target}_merges")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return tuple(merges.orderBy(F.desc("upto"), "folder").first())
+
+
+def read_partials(spark: SparkSession, target: str) -> DataFrame:
+    """User partials of all batches: the merged ones, and those of later batches."""
+    batches, merge = spark.read.parquet(target), _last_merge(spark, target)
+    if merge is None:
+        return batches
+    upto, folder = merge
+    merged = spark.read.parquet(folder).withColumn("batch_id", F.lit(upto))
+    return merged.unionByName(batches.filter(F.col("batch_id") > upto))
+
+
+def merge_batches(spark: SparkSession, target: str, group: Sequence[str]) -> None:
+    """Merge the partials of finished batches into one row per (group, user_id).
+
+    The newest batch could still be replayed, so it stays apart. Merged partials are written to a folder of their own, and
+    count from the moment that a row in ``<target>_merges`` names it: a run that stops before that changes nothing. Readers
+    skip the merged batches' partitions from then on.
+    """
+    newest, merge = spark.read.parquet(target).agg(F.max("batch_id")).first()[0], _last_merge(spark, target)
+    upto = newest - 1
+    if upto < 0 or merge is not None and merge[0] >= upto:
+        return
+    folder = f"{target}_merged/{upto}-{uuid.uuid4().hex[:12]}"
+    done = read_partials(spark, target).filter(F.col("batch_id") <= upto)
+    merged = done.groupBy("ym", *group, "user_id").agg(F.sum("events").cast("bigint").alias("events"))
+    merged.hint("rebalance", "ym").write.partitionBy("ym").parquet(folder)
+    spark.createDataFrame([(upto, folder)], "upto bigint, folder string").write.mode("append").parquet(f"{target}_merges")
+
+
 def read_rollup(spark: SparkSession, target: str, group: Sequence[str]) -> DataFrame:
     """The rollup from its partials: summed events and exact distinct users per group."""
-    parts = spark.read.parquet(target)
-    return (parts.groupBy(*group)
+    return (read_partials(spark, target).groupBy(*group)
             .agg(F.sum("events").cast("bigint").alias("total_events"),
                  F.count_distinct("user_id").alias("unique_users")))

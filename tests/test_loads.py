@@ -1,9 +1,12 @@
 """Load jobs: declared schema, quarantine, layout and re-runs."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from shardline.plans import loads
+from shardline.sources.layout import temporary_database
 from shardline.sources.tables import SchemaMismatch, check_schema, read_table
 
 
@@ -66,6 +69,37 @@ def test_session_lookup_uses_the_index_and_matches_a_scan(spark, small):
     assert got.count() == want
 
 
+def test_reloaded_user_with_another_month_is_stored_once(spark, small, scratch):
+    # made-up change: the only user of a month gets a later row with another registration month
+    raw = read_table(spark, small, "site_users")
+    users = raw.dropDuplicates(["user_id"])
+    odd_one = users.filter(F.col("user_id") == raw.agg(F.min("user_id")).first()[0]).withColumn("registration_date", F.lit("2001-05-05").cast("timestamp"))
+    moved = odd_one.withColumns({"registration_date": F.lit("2002-06-06").cast("timestamp"), "created_at": F.lit("2030-01-01").cast("timestamp")})
+    first = users.join(odd_one.select("user_id"), "user_id", "left_anti").select(*users.columns).union(odd_one)
+    first.write.parquet(f"{scratch}/a/site_users.parquet")
+    first.union(moved).write.parquet(f"{scratch}/b/site_users.parquet")
+    with temporary_database(spark, "reload_users") as db:
+        assert loads.load_site_users(spark, f"{scratch}/a", target=f"{db}.site_users").filter("ym = 200105").count() == 1
+        table = loads.load_site_users(spark, f"{scratch}/b", target=f"{db}.site_users")
+        assert table.count() + spark.table(f"{db}.site_users_quarantine").count() == users.count()
+        assert table.filter("ym = 200105").count() == 0 and table.filter("ym = 200206").count() == 1
+
+
+def test_key_with_a_complete_row_is_not_quarantined(spark):
+    rows = [("a", 1), ("a", 1), ("a", None), ("b", None), ("b", None), ("c", 2), (None, 3)]
+    good, bad = loads.split_incomplete(spark.createDataFrame(rows, "k string, v int"), "k")
+    assert sorted(tuple(r) for r in good.collect()) == [("a", 1), ("c", 2)]
+    assert {tuple(r) for r in bad.collect()} == {("b", None, "v"), (None, 3, "k")}
+
+
+def test_temporary_database_leaves_no_files(spark):
+    with temporary_database(spark, "short_lived") as db:
+        spark.range(5).write.saveAsTable(f"{db}.numbers")
+        folder = Path(spark.sql(f"DESCRIBE DATABASE {db}").filter("info_name = 'Location'").first()[1].removeprefix("file:"))
+        assert any(folder.rglob("*.parquet"))
+    assert not folder.exists() and not spark.catalog.databaseExists(db)
+
+
 def _bloom_bytes(spark, table):
     """Per stored file, the bytes between the last data page and the footer: column and offset
     indexes take a few hundred, a bloom filter adds its bit set."""
@@ -97,8 +131,7 @@ def test_skip_index_rebuild_keeps_rows_and_adds_bloom_filters(spark, odd):
     from shardline.operators.lifecycle import rebuild_skip_index
     from shardline.sources.layout import run_database
     table = f"{run_database(spark, 'rebuild_case')}.web_events"
-    loads.load(spark, loads.clean_web_events(read_table(spark, odd, "web_events")), table, "event_time",
-               ["user_id", "event_time", "event_id"], 3)
+    loads.store_web_events(spark, odd, table)
     before = spark.table(table).checkpoint(eager=True)
     assert max(_bloom_bytes(spark, table)) < 4096
     specs = rebuild_skip_index(spark, table, ["session_id"])

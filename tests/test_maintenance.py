@@ -61,6 +61,9 @@ def test_compact_chosen_partitions_only(spark, small):
     parts = list_partitions(spark, table)[:3]
     before_other = spark.table(table).filter(~F.col("ym").isin([int(p["ym"]) for p in parts])).count()
     L.compact_by_key(spark, table, ["id"], current_services.__globals__["V"].latest_services, parts)
+    chosen = F.col("ym").isin([int(p["ym"]) for p in parts])
+    want = current_services(spark, small).withColumn("ym", year_month("service_date")).filter(chosen)
+    assert _sorted(spark.table(table).filter(chosen), ["id_clickhouse"]) == _sorted(want, ["id_clickhouse"])
     assert spark.table(table).filter(~F.col("ym").isin([int(p["ym"]) for p in parts])).count() == before_other
     L.compact_by_key(spark, table, ["id"], current_services.__globals__["V"].latest_services, parts)
 

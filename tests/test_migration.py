@@ -1,9 +1,12 @@
 """Month batches, restartable copy, collapse and verification."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from shardline.operators import migrate as M
+from shardline.operators.versions import latest_services
 from shardline.plans import migration
 from shardline.sources.layout import run_database
 from shardline.sources.tables import read_table
@@ -43,6 +46,19 @@ def test_copy_resumes_after_a_stop_and_reruns_add_nothing(spark, small):
     assert sorted(spark.table(target).select("id_clickhouse").collect()) == stored
 
 
+def test_task_count_of_a_sharded_copy_follows_the_session(spark, odd):
+    target = f"{run_database(spark, 'tasks')}.medical_services"
+    migration.migrate_medical_services(spark, odd, "2023-10-01", "2023-10-02", shards=3, target=target, collapse=False)
+    assert {r[0] for r in spark.table(target).select("shard").distinct().collect()} == {1, 2, 3}
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        ranked = latest_services(spark.table(target))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert re.search(r"hashpartitioning\(id#\d+, 16\)", ranked)
+
+
 def test_migration_collapses_to_current_rows(spark, small):
     rows = migration.migrate_service_registers(spark, small).collect()
     regs = read_table(spark, small, "service_registers")

@@ -45,6 +45,28 @@ def test_replayed_batch_replaces_its_partials(spark, small, scratch):
     assert got == events.count()
 
 
+def test_merged_batches_leave_the_rollup_unchanged(spark, small, scratch):
+    events = read_table(spark, small, "app_events").dropDuplicates(["id"]).withColumn("_p", F.pmod(F.xxhash64("id"), F.lit(5)))
+    target = f"{scratch}/m"
+    write = R.partial_writer(target, R.HOURLY_GROUP, "event_hour", R._hourly_batch)
+    batch = lambda k: write(events.filter(F.col("_p") == k).drop("_p"), k)
+    rollup = lambda: sorted(R.read_rollup(spark, target, R.HOURLY_GROUP).collect())
+    for k in range(3):
+        batch(k)
+    before = rollup()
+    R.merge_batches(spark, target, R.HOURLY_GROUP)
+    assert R.read_partials(spark, target).select("batch_id").distinct().count() == 2 and rollup() == before
+    batch(2)  # the newest batch is replayed
+    assert rollup() == before
+    batch(3)
+    batch(4)
+    R.merge_batches(spark, target, R.HOURLY_GROUP)
+    R.merge_batches(spark, target, R.HOURLY_GROUP)
+    want = hourly(app_events(spark, small), ["event_type", "country"])
+    cols = ["event_hour", "event_type", "country", "total_events", "unique_users"]
+    assert _sorted(R.read_rollup(spark, target, R.HOURLY_GROUP), cols) == _sorted(want, cols)
+
+
 def test_daily_stream_equals_batch(spark, small, scratch):
     raw = read_table(spark, small, "web_events")
     source = f"{scratch}/src"
