@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +36,11 @@ def question_and_answer(text: str) -> tuple[str, str]:
     return text, ""
 
 
-def _hashed(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    raw, at = text_bytes(pa.array(texts, pa.large_string()))
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, and the index of the first word of each text. Words are runs of letters, marks and
+    digits, so case and punctuation hide no item."""
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN]+", " ")
+    raw, at = text_bytes(plain)
     starts, ends, first = word_spans(raw, at)
     return word_hashes(raw, starts, ends), first
 
@@ -68,7 +72,7 @@ class ItemIndex:
 
     @classmethod
     def build(cls, item_ids: list[int], texts: list[str], threshold: float, block: int = 32, k1: float = 1.2, b: float = 0.75) -> ItemIndex:
-        words, first = _hashed(texts)
+        words, first = hashed_words(pa.array(texts, pa.large_string()))
         lengths = np.diff(first)
         owner = np.repeat(np.arange(len(texts)), lengths)
         terms, which = np.unique(words, return_inverse=True)
@@ -91,7 +95,7 @@ class ItemIndex:
         bound = np.zeros(blocks[-1] + 1)
         np.maximum.at(bound, blocks, sums)
         parts = [question_and_answer(t) for t in texts]
-        hashed = [[_hashed([p])[0] for p in pair] for pair in parts]
+        hashed = [[hashed_words(pa.array([p]))[0] for p in pair] for pair in parts]
         return cls(np.array(item_ids), [q for q, _ in hashed], [a for _, a in hashed], terms, at, item, scores, common, bound[blocks],
                    max(64, int(lengths.max())))
 
@@ -127,9 +131,7 @@ def _search(index, threshold: float, overlap: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = index.value
         for batch in slices(batches, "text"):
-            raw, at = text_bytes(batch.column("text"))
-            starts, ends, first = word_spans(raw, at)
-            words = word_hashes(raw, starts, ends)
+            words, first = hashed_words(batch.column("text"))
             cells = -(-np.diff(first) // items.stride)
             first_cell = np.cumsum(cells) - cells
             best: dict[tuple[int, int], tuple] = {}
@@ -157,12 +159,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc
     with each of these indexes, so what is sent to the executors stays bounded. Returns for each document and item found the
     id column, ``item_id``, ``score`` (at least ``threshold``; 1 is the whole item), ``question_overlap`` and
     ``answer_overlap`` (shares of their word triples in the passage, at least ``overlap`` each) and ``first_word`` of the best
-    passage. Case does not matter. Null or blank items and texts match nothing. Items that repeat are found each; repeated
+    passage. Case and punctuation do not matter. Null or wordless items and texts match nothing. Items that repeat are found each; repeated
     rows of ``docs`` give repeated rows. Other columns are not read.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(r"text rlike '[^ \\t\\n\\x0B\\f\\r]'")
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where(r"text rlike '[\\pL\\pM\\pN]'")
     blocks = max(1, -(-items.count() // most_items))
     found = spark.createDataFrame([], _FOUND)
     for k in range(blocks):

@@ -140,12 +140,13 @@ def test_secrets(docs, spark):
 
 def test_benchmark_leaks(docs, spark):
     items = [(i, " ".join(prose(100 + i, 20)) + ". " + " ".join(prose(200 + i, 8)) + ".") for i in range(30)]
-    benchmark = spark.createDataFrame([*items, (99, None), (98, "")], "item_id long, text string")
-    rows = [(1, " ".join(prose(5, 300)) + " " + items[4][1].upper() + " " + " ".join(prose(6, 300))), (2, " ".join(prose(8, 500))), (3, items[7][1])]
+    benchmark = spark.createDataFrame([*items, (50, items[9][1].replace("a", "é")), (99, None), (98, ""), (97, "?!")], "item_id long, text string")
+    rows = [(1, " ".join(prose(5, 300)) + " " + items[4][1].upper() + " " + " ".join(prose(6, 300))), (2, " ".join(prose(8, 500))), (3, items[7][1]),
+            (4, items[9][1].replace("a", "é").upper().replace(" ", "!! ") + "!!")]
     texts = spark.createDataFrame(rows, "doc_id long, text string")
     for most in (20_000, 10):
         found = benchmark_leaks.benchmark_leaks(texts, benchmark, most_items=most).collect()
-        assert {(r.doc_id, r.item_id) for r in found} == {(1, 4), (3, 7)}
+        assert {(r.doc_id, r.item_id) for r in found} == {(1, 4), (3, 7), (4, 50)}
     assert benchmark_leaks.benchmark_leaks(docs, benchmark).count() == 0
     assert benchmark_leaks.benchmark_leaks(texts, benchmark.limit(0)).count() == 0
 
