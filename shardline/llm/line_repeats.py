@@ -1,12 +1,13 @@
-"""Removal of repeated runs of lines across documents, by winnowing over line hashes.
+"""Removal of repeated passages across documents, by winnowing over word hashes.
 
-A window is a shortest run of lines with at least ``words`` words. Each window has its smallest line hash as fingerprint, so
-equal runs have equal fingerprints wherever they stand. Windows are compared with the first window that has the same
-fingerprint and the same lines. Windows are taken from each line forwards and from each line backwards, which extends a
-match both ways to the last line it holds: every line of a repeated run of ``words`` words or more lies in one of them.
+A passage is a run of words; line breaks and other white space between them do not matter, so it can begin and end inside
+lines. Each text gets fingerprints: of every ``window`` neighbouring runs of ``size`` words, the one with the smallest hash. Two
+texts that share a passage of ``size + window - 1`` words share a fingerprint, wherever the passage stands. Only around shared
+fingerprints are all runs of full length compared, each with its first place in the corpus, so no repeat is missed because
+the fingerprint stands elsewhere too.
 
-All steps are joins, aggregates and window functions; a line that stands in many documents is counted before it is moved,
-and compared with its first place only.
+All steps are joins, aggregates and array functions. A run that stands in many documents is counted before it is moved, and
+compared with its first place only.
 """
 
 from __future__ import annotations
@@ -16,69 +17,88 @@ from pyspark.sql import functions as F
 
 from shardline.llm.tables import read_corpus, stored
 
-_LINES = r"""
-select row, id, pos, words, if(words > 0, xxhash64(line), null) as hash
-from (select row, id, pos, line, regexp_count(line, '[^ \\t\\n\\x0B\\f\\r]+') as words
-      from (select row, id, posexplode(split(text, '\\n', -1)) as (pos, line) from {docs}))
-"""
+_SPACE = r"' \t\n\u000B\u000C\r'"
+_HASHES = r"transform(split(btrim(text, " + _SPACE + r"), '[ \\t\\n\\x0B\\f\\r]+'), w -> xxhash64(w))"
+#: Positions are kept in the low bits of a hash while the smallest is looked for; no text has more words.
+_PLACES = (1 << 30) - 1
 
-_WINDOWS = """
-select row, id, pos,
-       if(words > 0 and sum(words) over ahead >= {size}, struct(min(hash) over ahead as print, xxhash64(collect_list(hash) over ahead) as content), null) as ahead,
-       max(pos) over ahead as last,
-       if(words > 0 and sum(words) over back >= {size}, struct(min(hash) over back as print, xxhash64(collect_list(hash) over back) as content), null) as back,
-       min(pos) over back as first
-from (select *, sum(words) over (partition by row order by pos) as upto from {lines})
-window ahead as (partition by row order by upto - words range between current row and {size} - 1 following),
-       back as (partition by row order by upto range between {size} - 1 preceding and current row)
+_PRINTS = """
+select row, explode(transform(marks, m -> struct(cast(m & {places} as int) as pos, grams[cast(m & {places} as int)] as print))) as at
+from (select row, inline(transform(array({grams}), g -> struct(g as grams, filter(array_distinct({smallest}), m -> (m & {places}) <= size(g) - {size}) as marks)))
+      from {docs} where length(text) >= 2 * {words} - 1)
+where size(grams) >= {words}
 """
 
-_REPEATS = """
-with runs as (
-  select row, id, at.* from (select row, id, explode(array(struct(ahead as run, pos as first, last as last), struct(back as run, first as first, pos as last))) as at from {windows})
-  where at.run is not null),
-origins as (
-  select run, min(struct(id is null as unnamed, id, row, first, last)) as origin from runs group by run having count(*) > 1)
-select distinct row, first, last
-from runs join origins using (run)
-where row != origin.row or first > origin.last
+_RUNS = """
+select row, id, inline(transform(array({grams}), g -> transform(
+         array_distinct(flatten(transform(near, a -> sequence(greatest(a - {before}, 0), least(a, size(g) - {words}))))),
+         p -> struct(p as pos, xxhash64(g[p], g[p + {words} - {size}]) as run)))[0])
+from {docs} join (select row, collect_list(pos) as near from {prints} join {shared} using (print) group by row) using (row)
 """
 
-_KEPT = """
-select row, transform(array_sort(collect_list(struct(pos, kept))), x -> x.kept) as kept
-from (select row, pos, not (coalesce(max(last) over (partition by row order by pos), -1) >= pos) as kept
-      from (select w.row, w.pos, max(r.last) as last
-            from {windows} w join (select distinct row from {repeats}) using (row) left join {repeats} r on w.row = r.row and w.pos = r.first
-            group by w.row, w.pos))
-group by row
+_ORIGINS = "select run, min(struct(id is null as unnamed, id, row, pos)) as origin from {runs} group by run having count(*) > 1"
+
+_CUTS = """
+select row, zip_with(filter(at, (p, i) -> i = 0 or p > at[i - 1] + {words}),
+                     filter(at, (p, i) -> i = size(at) - 1 or at[i + 1] > p + {words}), (p, q) -> struct(p as first, q + {words} as last)) as cuts
+from (select row, array_sort(collect_list(pos)) as at
+      from {runs} join {origins} using (run) where row != origin.row or pos >= origin.pos + {words} group by row)
 """
 
+_REST = r"""
+transform(array(regexp_extract_all(text, '[ \\t\\n\\x0B\\f\\r]*[^ \\t\\n\\x0B\\f\\r]+[ \\t\\n\\x0B\\f\\r]*', 0)), t -> concat(
+  array_join(transform(cuts, (c, i) -> if(c.first = 0, '', concat(
+    rtrim({space}, array_join(slice(t, if(i = 0, 0, cuts[i - 1].last) + 1, c.first - if(i = 0, 0, cuts[i - 1].last)), '')),
+    regexp_extract(t[if(c.last < size(t) and contains(t[c.first - 1], '\n'), c.first, c.last) - 1], '[ \\t\\n\\x0B\\f\\r]*$', 0)))), ''),
+  array_join(slice(t, element_at(cuts, -1).last + 1, size(t)), '')))[0]
+""".replace("{space}", _SPACE)
+
+
+def _doubled(array: str, size: int, join: str) -> str:
+    """SQL for ``join`` over each ``size`` (a power of two) neighbours in ``array``, by joining ever longer halves."""
+    steps = ", ".join(str(1 << i) for i in range(size.bit_length() - 1))
+    return f"aggregate(array({steps}), {array}, (a, by) -> zip_with(a, slice(a, by + 1, size(a)), (x, y) -> {join}(x, y)))" if steps else array
+
+
+def _filled(query: str, **values: object) -> str:
+    for name, value in values.items():
+        query = query.replace("{" + name + "}", str(value))
+    return query
+
 
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 50,
                           removed: str = "lines_removed") -> DataFrame:
-    """Delete each run of lines with ``words`` words or more that stands earlier in the corpus.
+    """Delete each passage of ``words`` words or more that stands earlier in the corpus, whole lines or parts of lines.
 
-    Documents are ordered by id (rows without id last), then as they are stored; inside a document by line. The first
-    place of a run stays. A run that overlaps its own first place inside one document is not a repeat there. Lines are
-    equal if all their characters are; blank lines count nowhere, and go when they stand inside a deleted run.
+    Documents are ordered by id (rows without id last), then as they are stored; inside a document by word. The first
+    place of a passage stays. A passage that overlaps its own first place inside one document is not a repeat there. Words are
+    equal if all their characters are; white space between them counts nowhere, and goes when it stands inside a deleted
+    passage. What stood before and after it stays on separate lines if a line break was at either end.
 
-    Returns every row and column of ``docs`` with the text without its deleted lines, and ``removed``, their number (a
-    column that has this name already is replaced). A text of repeated runs alone becomes empty; a null text stays null.
-    Repeated rows are documents of their own, so all but the first lose their long runs.
+    Returns every row and column of ``docs`` with the text without its deleted passages, and ``removed``, how many lines fewer
+    it has (a column that has this name already is replaced). A text of repeated passages alone becomes empty, without any line; a
+    null text stays null. Repeated rows are documents of their own, so all but the first lose their long passages.
     """
     spark = docs.sparkSession
     docs = docs.drop(removed) if removed not in (id_column, text_column) else docs
     base = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered")
     named = base.select("row", F.col("doc")[id_column].alias("id"), F.col("doc")[text_column].alias("text"))
-    lines = spark.sql(_LINES, docs=named)
-    windows = stored(spark.sql(_WINDOWS.replace("{size}", str(int(words))), lines=lines), "windows")
-    repeats = stored(spark.sql(_REPEATS, windows=windows), "repeats")
-    kept = spark.sql(_KEPT, windows=windows, repeats=repeats)
-    text = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: F.get("kept", i)), "\n")
-    out = base.join(kept, "row", "left").withColumn("text", F.col("doc")[text_column])
+    power = lambda most: 1 << (max(1, most).bit_length() - 1)
+    size, whole = power(words // 2), power(words)
+    smallest = _doubled(f"transform(g, (x, i) -> (x & {~_PLACES}) | i)", power(words - size + 1), "least")
+    prints = stored(spark.sql(_filled(_PRINTS, grams=_doubled(_HASHES, size, "xxhash64"), smallest=smallest, places=_PLACES, size=size, words=words),
+                              docs=named).select("row", "at.*"), "fingerprints")
+    shared = stored(prints.groupBy("print").count().where("count > 1").select("print"), "shared_fingerprints")
+    runs = stored(spark.sql(_filled(_RUNS, grams=_doubled(_HASHES, whole, "xxhash64"), before=words - size, size=whole, words=words),
+                            docs=named, prints=prints, shared=shared), "runs")
+    origins = stored(spark.sql(_ORIGINS, runs=runs), "first_places")
+    cuts = spark.sql(_filled(_CUTS, words=words), runs=runs, origins=origins)
+    lines = lambda text: F.when(text == "", 0).otherwise(F.size(F.split(text, "\n", -1)))
+    out = base.join(cuts, "row", "left").withColumn("text", F.col("doc")[text_column])
+    out = out.withColumn("rest", F.when(F.col("cuts").isNotNull(), F.expr(_REST)))
     return out.select(
-        *[(F.when(F.col("kept").isNull(), F.col("text")).otherwise(text) if c == text_column else F.col("doc")[c]).alias(c) for c in docs.columns],
-        F.coalesce(F.size(F.filter("kept", lambda k: ~k)), F.lit(0)).alias(removed))
+        *[(F.coalesce("rest", "text") if c == text_column else F.col("doc")[c]).alias(c) for c in docs.columns],
+        F.when(F.col("rest").isNull(), 0).otherwise(lines(F.col("text")) - lines(F.col("rest"))).alias(removed))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,6 +95,34 @@ def test_repeated_lines_go_but_for_their_first_place(docs, spark):
     assert line_repeats.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_repeated_passages_go_wherever_they_stand(spark):
+    passage, own = prose(21, 60), [" ".join(prose(s, 30)) for s in range(22, 30)]
+    broken = " ".join(passage[:33]) + "\n" + " ".join(passage[33:])
+    # the first document shares a part that is too short, so that the passage's first place is not that of all its parts
+    rows = [(0, " ".join(passage[5:50])), (1, f"{own[0]} {' '.join(passage)} {own[1]}"), (2, f"{own[2]} {broken} {own[3]}"), (3, f"{own[4]} {broken}\n{own[5]}"),
+            (4, " ".join(passage[:49])), (5, f" {own[6]}\n{' '.join(passage[:50])}"), (6, "same " * 130)]
+    out = {r.doc_id: r.text for r in line_repeats.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [out[i] for i in (0, 1, 4)] == [rows[i][1] for i in (0, 1, 4)]
+    assert out[2] == f"{own[2]} {own[3]}" and out[3] == f"{own[4]}\n{own[5]}" and out[5] == f" {own[6]}" and out[6].split() == ["same"] * 50
+
+
+def test_repeated_passages_equal_brute_force(spark):
+    rng, parts = random.Random(3), [prose(s, n) for s, n in enumerate((5, 9, 14, 30, 3, 7))]
+    rows = [(i, " ".join(w for _ in range(rng.randint(1, 6)) for w in rng.choice(parts))) for i in range(60)]
+    for size in (1, 2, 7, 12):
+        seen, expected = {}, {}
+        for i, text in rows:
+            words = text.split()
+            gone = set()
+            for p in range(len(words) - size + 1):
+                doc, at = seen.setdefault(tuple(words[p : p + size]), (i, p))
+                if doc != i or p >= at + size:
+                    gone.update(range(p, p + size))
+            expected[i] = [w for p, w in enumerate(words) if p not in gone]
+        out = line_repeats.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), words=size).collect()
+        assert {r.doc_id: r.text.split() for r in out} == expected
+
+
 def test_packing_holds_every_token_once(docs, tokenizers_folder):
     from tokenizers import Tokenizer
     path = f"{tokenizers_folder}/word_bpe_49k.json"
