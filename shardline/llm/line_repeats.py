@@ -6,6 +6,8 @@ texts that share a passage of ``size + window - 1`` words share a fingerprint, w
 fingerprints are all runs of full length compared, each with its first place in the corpus, so no repeat is missed because
 the fingerprint stands elsewhere too.
 
+Later copies of a whole text need none of this: nothing of them stays.
+
 All steps are joins, aggregates and array functions. A run that stands in many documents is counted before it is moved, and
 compared with its first place only.
 """
@@ -22,6 +24,12 @@ _HASHES = r"transform(split(btrim(text, " + _SPACE + r"), '[ \\t\\n\\x0B\\f\\r]+
 #: Positions are kept in the low bits of a hash while the smallest is looked for; no text has more words.
 _PLACES = (1 << 30) - 1
 
+_COPIES = """
+with texts as (select row, id, md5(cast(text as binary)) as text from {docs} where length(text) >= 2 * {words} - 1),
+firsts as (select text, min(struct(id is null as unnamed, id, row)) as first from texts group by text having count(*) > 1)
+select row from texts join firsts using (text) where row != first.row
+"""
+
 _PRINTS = """
 select row, explode(transform(marks, m -> struct(cast(m & {places} as int) as pos, grams[cast(m & {places} as int)] as print))) as at
 from (select row, inline(transform(array({grams}), g -> struct(g as grams, filter(array_distinct({smallest}), m -> (m & {places}) <= size(g) - {size}) as marks)))
@@ -86,16 +94,19 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     power = lambda most: 1 << (max(1, most).bit_length() - 1)
     size, whole = power(words // 2), power(words)
     smallest = _doubled(f"transform(g, (x, i) -> (x & {~_PLACES}) | i)", power(words - size + 1), "least")
-    prints = stored(spark.sql(_filled(_PRINTS, grams=_doubled(_HASHES, size, "xxhash64"), smallest=smallest, places=_PLACES, size=size, words=words),
-                              docs=named).select("row", "at.*"), "fingerprints")
+    copies = stored(spark.sql(_filled(_COPIES, words=words), docs=named), "copies")
+    prints = spark.sql(_filled(_PRINTS, grams=_doubled(_HASHES, size, "xxhash64"), smallest=smallest, places=_PLACES, size=size, words=words), docs=named)
+    prints = stored(prints.select("row", "at.*").join(copies, "row", "left_anti"), "fingerprints")
     shared = stored(prints.groupBy("print").count().where("count > 1").select("print"), "shared_fingerprints")
     runs = stored(spark.sql(_filled(_RUNS, grams=_doubled(_HASHES, whole, "xxhash64"), before=words - size, size=whole, words=words),
                             docs=named, prints=prints, shared=shared), "runs")
     origins = stored(spark.sql(_ORIGINS, runs=runs), "first_places")
     cuts = spark.sql(_filled(_CUTS, words=words), runs=runs, origins=origins)
     lines = lambda text: F.when(text == "", 0).otherwise(F.size(F.split(text, "\n", -1)))
-    out = base.join(cuts, "row", "left").withColumn("text", F.col("doc")[text_column])
-    out = out.withColumn("rest", F.when(F.col("cuts").isNotNull(), F.expr(_REST)))
+    changed = cuts.withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
+    out = base.join(changed, "row", "left").withColumn("text", F.col("doc")[text_column])
+    long_copy = F.col("copy") & (F.regexp_count("text", F.lit(r"[^ \t\n\x0B\f\r]+")) >= words)
+    out = out.withColumn("rest", F.when(F.col("cuts").isNotNull(), F.expr(_REST)).when(long_copy, ""))
     return out.select(
         *[(F.coalesce("rest", "text") if c == text_column else F.col("doc")[c]).alias(c) for c in docs.columns],
         F.when(F.col("rest").isNull(), 0).otherwise(lines(F.col("text")) - lines(F.col("rest"))).alias(removed))
