@@ -69,12 +69,12 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, rows_per_bucket:
 
 
 def document_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataFrame:
-    """Shard and slot of every document, with its stored size and a checksum of its text.
+    """Whole documents moved to their shards; shard and slot of each, with its stored size and a checksum of its text.
 
     ``law`` names what holds for the shards: ``rows``, counts at most one apart. Another number of shards moves all rows, so
     ``grown_shard`` is null."""
-    docs = read_corpus(spark, folder, "documents").select(
+    docs = assign_shards(read_corpus(spark, folder, "documents"), shards).repartitionById(shards, F.col("shard"))
+    return docs.select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
-    return assign_shards(docs, shards).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -188,6 +188,14 @@ def test_page_text(spark):
     assert page_text.best_stretch([-1, 2, -1, 3, -5, 1]) == (1, 3) and page_text.best_stretch([-1.0]) == (0, -1)
 
 
+def test_whole_documents_move_to_their_shards(spark, small):
+    found = sharding.document_shards(spark, small, 4)
+    whole = sharding.assign_shards(sharding.read_corpus(spark, small, "documents"), 4).collect()
+    assert {(r.doc_id, r.shard, r.slot, r.text_crc32) for r in found.collect()} == {
+        (r.doc_id, r.shard, r.slot, zlib.crc32((r.text or "").encode())) for r in whole}
+    assert found.select("shard", F.spark_partition_id()).distinct().count() == 4
+
+
 def test_shards_are_even_and_reproducible(docs, spark):
     rows = spark.range(1003).select("id", (F.col("id") % 7).alias("slot"))
     once = sharding.assign_shards(rows, 10, rows_per_bucket=100).collect()
