@@ -34,6 +34,7 @@ ENCODINGS = {
 }
 #: Shortest run that is tested, and levels of p that are told apart (powers of 10 ** 0.1).
 SHORTEST, LEVELS = 20, 160
+_PARTS = [re.compile(rb"[A-Za-z0-9%s]{%d,}" % (more, SHORTEST)) for more in (rb"+/", rb"_-")]
 
 _FOUND = "struct<kind:int,start:long,end:long,level:int>"
 
@@ -66,8 +67,7 @@ def _tail(z: float) -> float:
 
 def randomness(run: bytes) -> float | None:
     """Combined p-value of the three tests, if the run's characters suggest an encoding of keys; else None."""
-    digits = sum(48 <= c < 58 for c in run)
-    if not digits or digits == len(run):
+    if run.isdigit():
         return None
     symbols = next((s for s in ENCODINGS.values() if not run.translate(None, s)), None)
     if symbols is None:
@@ -90,6 +90,22 @@ def randomness(run: bytes) -> float | None:
     return min(1.0, 3 * min(uniform, alternation, neighbours))
 
 
+def tested_parts(run: bytes) -> list[tuple[int, int, float]]:
+    """Start, end and p-value of the run, or of its parts if it fits no single encoding.
+
+    Such a run, a path for example, is cut at the characters foreign to either base64 alphabet. Of parts that overlap, the more
+    random one counts."""
+    if (p := randomness(run)) is not None:
+        return [(0, len(run), p)]
+    spans = {m.span() for part in _PARTS for m in part.finditer(run)}
+    tested = [(s, e, p) for s, e in spans if (p := randomness(run[s:e])) is not None]
+    out = []
+    for s, e, p in sorted(tested, key=lambda x: (-x[2], x[1] - x[0], x[0])):
+        if all(e <= a or b <= s for a, b, _ in out):
+            out.append((s, e, p))
+    return out
+
+
 def _level(p: float) -> int:
     return LEVELS if p <= 10 ** (-LEVELS / 10) else min(LEVELS, int(-10 * math.log10(p)))
 
@@ -111,8 +127,8 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reach = np.maximum.accumulate(taken[:, 1]) if len(taken) else taken[:, 1]
         for s, e in keys:
             before = int(np.searchsorted(taken[:, 0], e)) - 1
-            if (before < 0 or reach[before] <= s) and (p := randomness(data[s:e])) is not None:
-                found.append((text_of(s), 3, s, e, _level(p)))
+            if before < 0 or reach[before] <= s:
+                found += [(text_of(s), 3, s + a, s + b, _level(p)) for a, b, p in tested_parts(data[s:e])]
         found.sort(key=lambda f: (f[0], f[2], f[1]))
         owner, kind, start, end, level = (np.array(x, np.int64) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 5
         points = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])

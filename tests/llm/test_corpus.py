@@ -166,6 +166,15 @@ def test_secrets(docs, spark):
     assert secrets.find_secrets(docs).count() == len(odd_rows()) and secrets.find_secrets(docs.limit(0)).count() == 0
 
 
+def test_secrets_in_paths_and_without_digits(spark):
+    keys = ["kJ8sQ2vN5xT9bR4mW7zL1pF6hD3gY0cA", "kJqsQwvNexTubRimWozLapFyhDrgYtcA"]  # made up, not real keys
+    texts = [f"see example.com/my-files/{keys[0]} now", f"see {keys[1]} now"]
+    rows = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans] for r in rows}
+    # a folder's name may belong to what looks random, the host may not
+    assert len(found[0]) == 1 and found[0][0] in (keys[0], f"files/{keys[0]}") and found[1] == [keys[1]]
+
+
 def test_benchmark_leaks(docs, spark):
     items = [(i, " ".join(prose(100 + i, 20)) + ". " + " ".join(prose(200 + i, 8)) + ".") for i in range(30)]
     benchmark = spark.createDataFrame([*items, (50, items[9][1].replace("a", "é")), (99, None), (98, ""), (97, "?!")], "item_id long, text string")
