@@ -29,11 +29,15 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\
 BLOCKS = frozenset("address blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr p pre td th tr caption legend summary details".split())
 HOLDERS = frozenset("html head body div section article main aside nav header footer ul ol li table tbody thead tfoot form fieldset dialog menu".split())
 FURNITURE = frozenset("nav header footer aside form menu dialog head".split())
-#: Words in class, id or role that name page furniture.
+#: Words in class, id or role that name page furniture around the main text. Words that also head sections of a text are not among them.
 FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies consent contentinfo "
-    "complementary discussion disqus footer header masthead menu modal nav navbar navigation newsletter notice popup promo promoted "
-    "related replies respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+    "complementary disqus footer header masthead menu modal nav navbar navigation newsletter popup promo promoted "
+    "replies respond share sharing sidebar sponsor sponsored subscribe toolbar widget".split())
+#: Whole names that mark furniture inside the main text too, where an id is mostly the short form of a heading.
+INNER_NAMES = frozenset(
+    "ad ads advert adverts advertisement advertising breadcrumb breadcrumbs comments contentinfo complementary disqus navbar popup promo "
+    "promoted sidebar sponsored".split())
 
 
 class Page:
@@ -59,14 +63,17 @@ class Page:
             if tag not in HOLDERS:
                 continue
             if not closing:
-                names = {w for n in _NAMES.findall(m[4]) for w in re.split(r"[^a-z]+", "".join(n).lower()) if w}
+                whole = {w for n in _NAMES.findall(m[4]) for w in "".join(n).lower().split()}
+                names = {w for n in whole for w in re.split(r"[^a-z]+", n) if w}
                 self.parent.append(open_[-1])
                 self.name.append(tag)
                 self.feature.append(" ".join([tag, *sorted(names)]))
                 open_.append(len(self.parent) - 1)
                 # a header inside an article holds its headline
-                own = tag in FURNITURE and not (tag == "header" and any(self.name[i] in ("article", "main") for i in open_))
-                furniture.append(furniture[-1] or own or bool(names & FURNITURE_NAMES and tag not in ("html", "body", "article", "main")))
+                inner = any(self.name[i] in ("article", "main") for i in open_)
+                own = tag in FURNITURE and not (tag == "header" and inner)
+                named = whole & INNER_NAMES if inner else names & FURNITURE_NAMES
+                furniture.append(furniture[-1] or own or bool(named and tag not in ("html", "body", "article", "main")))
             elif any(self.name[i] == tag for i in open_[1:]):
                 while self.name[open_.pop()] != tag:
                     furniture.pop()

@@ -197,6 +197,13 @@ def test_page_text(spark):
     assert page_text.best_stretch([-1, 2, -1, 3, -5, 1]) == (1, 3) and page_text.best_stretch([-1.0]) == (0, -1)
 
 
+def test_sections_named_like_furniture_stay():
+    names = ("discussion", "related-work", "social-history", "search", "notice", "consent", "ad-hoc-methods")
+    sections = "".join(f"<section id='{n}'><p>On {n}.</p></section>" for n in names)
+    text = page_text.main_text(f"<article><p>Start of it.</p>{sections}<div class='box ad'><p>Buy!</p></div></article>", {})
+    assert text.split("\n") == ["Start of it.", *(f"On {n}." for n in names)]
+
+
 def test_whole_documents_move_to_their_shards(spark, small):
     found = sharding.document_shards(spark, small, 4)
     whole = sharding.assign_shards(sharding.read_corpus(spark, small, "documents"), 4).collect()
