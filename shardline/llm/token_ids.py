@@ -20,7 +20,7 @@ _PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
 _PROBES = ("the", "Und", "reading", "Èqueelle", "straße", "ción", "q", "Ñ", "internationalisation")
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The letter that stands for each byte in byte-level vocabularies: printable bytes for themselves, the others
     for the characters from 256 on."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -42,7 +42,7 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         self.direct = True
         self.direct = self._encode([w.encode() for w in _PROBES]) == self._slow(list(_PROBES))
         self.slots = slots
