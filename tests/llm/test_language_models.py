@@ -136,7 +136,7 @@ def test_toxicity_of_odd_rows_and_odd_training_sets(spark, rows):
     # insults stand anywhere in a text
     texts = [" ".join(word + rng.choice(["", "", "", " vile", " grubworm"]) * bad for word in prose(rng, 50)) for bad in toxic]
     model = toxicity.train_toxicity(texts, toxic)
-    docs = spark.createDataFrame([*rows, (99, "what a grubworm he is, vile grubworm", "en", None, None, None)], SCHEMA).withColumn("score", F.lit("old"))
+    docs = spark.createDataFrame([*rows, (99, "ta reon is, grubworm mure! " + texts[1], "en", None, None, None)], SCHEMA).withColumn("score", F.lit("old"))
     got = toxicity.score_toxicity(docs, model)
     assert got.columns == ["doc_id", "lang", "key", "a", "w1", "score"] and got.count() == len(rows) + 1
     scores = {r["doc_id"]: r["score"] for r in got.collect()}
