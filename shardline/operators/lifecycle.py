@@ -111,9 +111,12 @@ def compact_by_key(spark: SparkSession, table: str, keys: Sequence[str],
     rewrite_partitions(spark, table, specs, winners.filter(in_chosen).select(*stored.columns))
 
 
-def collapse_in_place(spark: SparkSession, table: str, current: Callable[[DataFrame], DataFrame]) -> None:
+def collapse_in_place(spark: SparkSession, table: str, current: Callable[[DataFrame], DataFrame],
+                      before_rewrite: Callable[[list[dict[str, str]]], None] | None = None) -> None:
     """Reduce a stored versioned table to its current rows, rewriting only partitions that change.
 
+    ``before_rewrite`` is told these partitions, if there are any, before the first one is touched.
+
     The table is ranked once and the current rows are checkpointed. They are a subset of the stored rows,
     so a partition changes exactly if it has more stored rows than current ones; only those are rewritten
     with the current rows that lie in them. Keys whose versions span partitions collapse too.
@@ -126,6 +129,8 @@ def collapse_in_place(spark: SparkSession, table: str, current: Callable[[DataFr
     before, after = per_partition(stored), per_partition(winners)
     specs = [dict(zip(cols, vals)) for vals in sorted(before) if before[vals] != after.get(vals, 0)]
     if specs:
+        if before_rewrite is not None:
+            before_rewrite(specs)
         rewrite_partitions(spark, table, specs, winners.filter(_spec_filter(specs)).select(*stored.columns),
                            staged=True)
 

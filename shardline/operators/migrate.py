@@ -1,26 +1,33 @@
-"""Restartable month-by-month copy of a versioned table, with collapse and verification.
+"""Restartable month-by-month copy of a versioned table that may keep growing, with collapse and verification.
 
 The batch list is the calendar months from the start month to the end month, half-open
 [first day, first day of next month). Each month is one Spark job: a range read whose filter reaches
 the source scan, written into the target's month partition by dynamic overwrite, so re-running a
-month replaces it and a retry can never store a row twice. A progress table records finished
-months with the rows they copied; a restarted run resumes at the first unfinished one. The copy is
-verified against these recorded counts, so a run that stopped in the collapse, or had finished, can be
-started again: it copies nothing twice and gives the same report.
+month replaces it and a retry can never store a row twice. Several months are copied side by side, and their rows
+are counted while they are written.
+
+A progress table keeps, for each month, the rows copied and a digest of the source rows they came from. A run copies the months
+whose source has another digest than that, be it a first run, one that resumes after a stop, or one after the source has grown.
+The months that a collapse rewrites are open until it is through, so that a stop in it loses nothing either.
+
+A source only grows: new versions and retries are added, no row goes. A collapsed month that did not change then needs no second
+copy, since what it lost was beaten by a row that still exists. If some month has fewer rows than it had, all months are copied again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from multiprocessing.pool import ThreadPool
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shardline.functions.columns import with_shard, year_month
 from shardline.operators import lifecycle as L
-from shardline.session import shared_root
-from shardline.sources.layout import drop_partition, overwrite_partitions, save_layout
+from shardline.session import prepare, shared_root
+from shardline.sources.layout import arrange, drop_partition, save_layout
 
 
 class MigrationMismatch(RuntimeError):
@@ -45,79 +52,105 @@ def month_batches(spark: SparkSession, start: dt.date | str = "2020-01-01",
 
 def rows_per_batch(batches: DataFrame, source: DataFrame, date_col: str) -> DataFrame:
     """Source rows per batch month: one grouped count of the source joined to the short batch list."""
-    per_month = (source.groupBy(F.date_format(F.col(date_col), "yyyy-MM").alias("year_month"))
-                 .agg(F.count(F.lit(1)).alias("source_rows")))
+    return _with_months(batches, source, date_col, F.count(F.lit(1)).alias("source_rows"))
+
+
+def _with_months(batches: DataFrame, source: DataFrame, date_col: str, *aggregates: Column) -> DataFrame:
+    per_month = source.groupBy(F.date_format(F.col(date_col), "yyyy-MM").alias("year_month")).agg(*aggregates)
     return (batches.join(per_month, "year_month", "left")
             .withColumn("source_rows", F.coalesce("source_rows", F.lit(0)).cast("bigint")))
 
 
+def rows_digest(columns: Sequence[str]) -> Column:
+    """A digest of the rows of a group that does not depend on their order: the sum of their hashes."""
+    return F.sum(F.xxhash64(*columns).cast("decimal(20,0)")).cast("string")
+
+
 def _progress_table(target: str) -> str:
     return f"{target}_progress"
 
 
-def finished_months(spark: SparkSession, target: str) -> set[str]:
+def _progress(spark: SparkSession, target: str) -> DataFrame | None:
+    """The last entry of each month: copied_rows and digest, which is null while the month is open."""
     table = _progress_table(target)
     if not spark.catalog.tableExists(table):
-        return set()
-    return {r["year_month"] for r in spark.table(table).select("year_month").distinct().collect()}
+        return None
+    entry = F.max_by(F.struct("copied_rows", "digest"), "written_at").alias("entry")
+    return spark.table(table).groupBy("year_month").agg(entry).select("year_month", "entry.*")
 
 
-def _mark_finished(spark: SparkSession, target: str, months: list[tuple[str, int]]) -> None:
-    """Record months and the rows copied in each."""
+def finished_months(spark: SparkSession, target: str) -> dict[str, Row]:
+    progress = _progress(spark, target)
+    return {} if progress is None else {r["year_month"]: r for r in progress.where("digest is not null").collect()}
+
+
+def _note(spark: SparkSession, target: str, months: Iterable[tuple[str, int, str | None]]) -> None:
+    """Enter months with their copied rows and the digest of their source, or without one to open them."""
     now = dt.datetime.now(dt.timezone.utc)
-    row = spark.createDataFrame([(m, n, now) for m, n in months],
-                                "year_month string, copied_rows bigint, finished_at timestamp")
+    rows = spark.createDataFrame([(*month, now) for month in months],
+                                 "year_month string, copied_rows bigint, digest string, written_at timestamp").coalesce(1)
     table = _progress_table(target)
     if spark.catalog.tableExists(table):
-        row.write.insertInto(table)
+        rows.write.insertInto(table)
     else:
-        row.write.format("parquet").saveAsTable(table)
+        rows.write.format("parquet").saveAsTable(table)
+
+
+def _partition(month: str) -> int:
+    return int(month.replace("-", ""))
 
 
 def copy_months(spark: SparkSession, source: DataFrame, target: str, date_col: str,
                 start: dt.date | str, end: dt.date | str, shard_key: str, shards: int,
-                sort_by: Sequence[str],
-                after_batch: Callable[[str], None] | None = None) -> DataFrame:
+                sort_by: Sequence[str], after_batch: Callable[[str], None] | None = None, at_once: int = 8) -> DataFrame:
     """Copy the source by month batches into ``target`` (created when missing); returns the batch
-    list with source rows per month. Months finished by an earlier run are skipped.
+    list with source rows and digest per month. Months copied from the same source rows before are skipped.
 
-    Each month is one job and one partition, replaced as a whole, and is marked finished after the job
-    commits. Months without source rows need no job.
+    Each month is one job and one partition, replaced as a whole; ``at_once`` months run side by side and are entered as
+    finished when all of them are stored. Months without source rows need no job.
 
     ``shard`` (by md5 of the shard key) is a stored column that leads the sort order inside files, so a read of one
     shard skips the others' row groups, while the number of tasks follows the data and not the number of shards.
     """
-    batches = rows_per_batch(month_batches(spark, start, end), source, date_col).checkpoint(eager=True)
+    batches = _with_months(month_batches(spark, start, end), source, date_col, F.count(F.lit(1)).alias("source_rows"),
+                           rows_digest(source.columns).alias("digest")).fillna("", ["digest"]).checkpoint(eager=True)
     plan = batches.orderBy("year_month").collect()
     db, name = target.split(".", 1)
     with_ym = with_shard(source, shard_key, shards, "md5").withColumn("ym", year_month(date_col))
     if not spark.catalog.tableExists(target):
         save_layout(with_ym.limit(0), db, name, ["ym"], ("shard", *sort_by))
     done = finished_months(spark, target)
-    typ = source.schema[date_col].dataType
-    todo = [b for b in plan if b["year_month"] not in done]
-    empty = [b["year_month"] for b in todo if b["source_rows"] == 0]
-    for month in empty:
-        drop_partition(spark, target, {"ym": int(month.replace("-", ""))})
-    if empty:
-        _mark_finished(spark, target, [(month, 0) for month in empty])
-    for b in todo:
-        if b["source_rows"] > 0:
-            rows = with_ym.filter((F.col(date_col) >= F.lit(b["start_date"]).cast(typ))
-                                  & (F.col(date_col) < F.lit(b["end_date"]).cast(typ)))
-            overwrite_partitions(spark, rows, target)
-            copied = spark.table(target).filter(F.col("ym") == int(b["year_month"].replace("-", ""))).count()
-            _mark_finished(spark, target, [(b["year_month"], copied)])
-        if after_batch is not None:
-            after_batch(b["year_month"])
+    if any(b["year_month"] in done and b["source_rows"] < done[b["year_month"]]["copied_rows"] for b in plan):
+        done = {}
+    todo = [b for b in plan if b["year_month"] not in done or done[b["year_month"]]["digest"] != b["digest"]]
+    typ, columns = source.schema[date_col].dataType, spark.table(target).columns
+
+    def copy(batch: Row) -> tuple[str, int, str]:
+        month = batch["year_month"]
+        if batch["source_rows"] == 0:
+            drop_partition(spark, target, {"ym": _partition(month)})
+            return month, 0, batch["digest"]
+        rows = with_ym.filter((F.col(date_col) >= F.lit(batch["start_date"]).cast(typ)) & (F.col(date_col) < F.lit(batch["end_date"]).cast(typ)))
+        written = Observation()
+        (arrange(rows.select(*columns), ["ym"], ("shard", *sort_by)).observe(written, F.count(F.lit(1)).alias("rows"))
+         .write.insertInto(target, overwrite=True))
+        return month, written.get["rows"], batch["digest"]
+
+    with ThreadPool(at_once) as pool:
+        for first in range(0, len(todo), at_once):
+            finished = pool.map(inheritable_thread_target(spark)(copy), todo[first : first + at_once])
+            _note(spark, target, finished)
+            for month, _, _ in finished:
+                if after_batch is not None:
+                    after_batch(month)
     return batches
 
 
-def rows_per_month(spark: SparkSession, target: str, name: str) -> DataFrame:
+def month_contents(spark: SparkSession, target: str, columns: Sequence[str] = ("id_clickhouse",)) -> DataFrame:
+    """Rows of each stored month and the digest of their ``columns``, to see what a run changed."""
     return (spark.table(target)
-            .groupBy(F.format_string("%04d-%02d", (F.col("ym") / 100).cast("int"), F.col("ym") % 100)
-                     .alias("year_month"))
-            .agg(F.count(F.lit(1)).cast("bigint").alias(name)))
+            .groupBy(F.format_string("%04d-%02d", (F.col("ym") / 100).cast("int"), F.col("ym") % 100).alias("year_month"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("rows"), rows_digest(columns).alias("digest")))
 
 
 def migrate(spark: SparkSession, source: DataFrame, target: str, date_col: str, keys: Sequence[str],
@@ -129,19 +162,27 @@ def migrate(spark: SparkSession, source: DataFrame, target: str, date_col: str,
 
     Report columns: year_month, source_rows, copied_rows (target rows of the month when it was copied) and current_rows (target rows of the month after it).
     """
+    prepare(spark)
     shared_root(spark)
     batches = copy_months(spark, source, target, date_col, start, end, keys[0], shards, sort_by,
                           after_batch)
-    copied = spark.table(_progress_table(target)).groupBy("year_month").agg(F.max_by("copied_rows", "finished_at").alias("copied_rows"))
-    report = (batches.join(copied, "year_month", "left")
-              .withColumn("copied_rows", F.coalesce("copied_rows", F.lit(0)).cast("bigint")))
-    report = report.checkpoint(eager=True)
-    bad = report.filter(F.col("copied_rows") != F.col("source_rows")).select("year_month").collect()
+    report = (batches.join(_progress(spark, target).drop("digest"), "year_month", "left")
+              .withColumn("copied_rows", F.coalesce("copied_rows", F.lit(0)).cast("bigint"))).checkpoint(eager=True)
+    months = {_partition(r["year_month"]): (r["year_month"], r["copied_rows"], r["digest"]) for r in report.collect()}
+    bad = [r["year_month"] for r in report.filter(F.col("copied_rows") != F.col("source_rows")).select("year_month").collect()]
     if bad and strict:
-        raise MigrationMismatch("copied rows differ from source rows in " + ", ".join(r[0] for r in bad))
+        raise MigrationMismatch("copied rows differ from source rows in " + ", ".join(bad))
     if collapse:
-        L.collapse_in_place(spark, target, current)
-    return (report.join(rows_per_month(spark, target, "current_rows"), "year_month", "left")
+        opened = []
+
+        def open_months(specs: list[dict[str, str]]) -> None:
+            opened.extend(months[int(spec["ym"])] for spec in specs if int(spec["ym"]) in months)
+            _note(spark, target, [(month, rows, None) for month, rows, _ in opened])
+
+        L.collapse_in_place(spark, target, current, open_months)
+        if opened:
+            _note(spark, target, opened)
+    return (report.join(month_contents(spark, target).select("year_month", F.col("rows").alias("current_rows")), "year_month", "left")
             .withColumn("current_rows", F.coalesce("current_rows", F.lit(0)).cast("bigint"))
             .select("year_month", "source_rows", "copied_rows", "current_rows")
             .orderBy("year_month"))

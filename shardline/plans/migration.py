@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,27 +49,34 @@ def sample_slice(spark: SparkSession, base: str, start: dt.date | str = "2024-03
     return batch_read(spark, base, start, end).limit(limit)
 
 
+def copy_services(spark: SparkSession, source: DataFrame, target: str, start: dt.date | str = "2020-01-01",
+                  end: dt.date | str = "2025-01-12", shards: int = 3, **options) -> DataFrame:
+    """Bring ``target`` up to date with the services in ``source``, by months of service_date and sharded by id."""
+    return M.migrate(spark, source, target, "service_date", SERVICE_KEY, latest_services, start, end,
+                     shards, ("id", "service_date", "version"), **options)
+
+
+def copy_registers(spark: SparkSession, source: DataFrame, target: str, start: dt.date | str = "2020-01-01",
+                   end: dt.date | str = "2025-01-12", shards: int = 3, **options) -> DataFrame:
+    """The same for registers, by months of insert time and sharded by medical_service_id; versions of one key collapse across months."""
+    return M.migrate(spark, source, target, "insert_date_clickhouse", REGISTER_KEY, latest_registers,
+                     start, end, shards, ("medical_service_id", "id", "version"), **options)
+
+
 def migrate_medical_services(spark: SparkSession, base: str, start: dt.date | str = "2020-01-01",
                              end: dt.date | str = "2025-01-12", shards: int = 3, target: str | None = None,
-                             collapse: bool = True,
-                             after_batch: Callable[[str], None] | None = None) -> DataFrame:
-    """Copy services month by month of service_date into a table sharded by id, then collapse."""
-    source = read_table(spark, base, "medical_services")
+                             **options) -> DataFrame:
+    """Copy the stored services month by month into ``target`` (by default a new table), then collapse and verify it."""
     target = target or f"{run_database(spark, 'migrate_services')}.medical_services"
-    return M.migrate(spark, source, target, "service_date", SERVICE_KEY, latest_services, start, end,
-                     shards, ("id", "service_date", "version"), collapse=collapse,
-                     after_batch=after_batch)
+    return copy_services(spark, read_table(spark, base, "medical_services"), target, start, end, shards, **options)
 
 
 def migrate_service_registers(spark: SparkSession, base: str, start: dt.date | str = "2020-01-01",
                               end: dt.date | str = "2025-01-12", shards: int = 3, target: str | None = None,
-                              after_batch: Callable[[str], None] | None = None) -> DataFrame:
-    """Copy registers month by month of insert time into a table sharded by medical_service_id,
-    then collapse versions of one key across months."""
-    source = read_table(spark, base, "service_registers")
+                              **options) -> DataFrame:
+    """Copy the stored registers month by month into ``target`` (by default a new table), then collapse and verify it."""
     target = target or f"{run_database(spark, 'migrate_registers')}.service_registers"
-    return M.migrate(spark, source, target, "insert_date_clickhouse", REGISTER_KEY, latest_registers,
-                     start, end, shards, ("medical_service_id", "id", "version"), after_batch=after_batch)
+    return copy_registers(spark, read_table(spark, base, "service_registers"), target, start, end, shards, **options)
 
 
 def verify_source_target(spark: SparkSession, base: str) -> DataFrame:
