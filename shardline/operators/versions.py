@@ -135,3 +135,26 @@ def upsert(current: DataFrame, batch: DataFrame, keys: Sequence[str] = SERVICE_K
     stored row by the same order, so applying one batch twice changes nothing.
     """
     return latest(current.unionByName(batch), keys, order)
+
+
+def history(df: DataFrame, key: str = "id") -> DataFrame:
+    """Every version of a key with the period in which it was the current one, and all columns of its newest load.
+
+    A version is valid from its first load to the first load of the next one; ``valid_to`` is null for the greatest. ``version_no``
+    counts the versions of a key, and ``cost_change`` is the difference in cost to the one before. The rows are shuffled once, by the key.
+    """
+    loads = Window.partitionBy(key, "version")
+    versions = Window.partitionBy(key).orderBy("version")
+    return (df.repartition(key)
+            .withColumn("valid_from", F.min("insert_date_clickhouse").over(loads))
+            .withColumn("_load", F.row_number().over(loads.orderBy(*_desc(CURRENT_ORDER[1:]))))
+            .where("_load = 1").drop("_load")
+            .withColumn("version_no", F.row_number().over(versions).cast("bigint"))
+            .withColumn("valid_to", F.lead("valid_from").over(versions))
+            .withColumn("is_current", F.lead("version").over(versions).isNull())
+            .withColumn("cost_change", F.col("cost") - F.lag("cost").over(versions)))
+
+
+def as_of(versions: DataFrame, moment: Column) -> DataFrame:
+    """The rows of a ``history`` that were current at a moment."""
+    return versions.where((F.col("valid_from") <= moment) & F.coalesce(F.col("valid_to") > moment, F.lit(True)))

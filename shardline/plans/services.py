@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from shardline.functions.columns import md5_prefix_value, md5_shard, year_month
 from shardline.operators import versions as V
 from shardline.operators.keys import rows_with_keys
+from shardline.operators.reshard import reshard, store_sharded
 from shardline.plans.common import n_rows, to_date_lit
+from shardline.sources.layout import run_database, save_layout
 from shardline.sources.tables import read_table
 
 _CURRENT_SERVICES_CTE = ("ms AS (SELECT * FROM medical_services QUALIFY row_number() OVER (PARTITION BY id "
@@ -459,7 +461,6 @@ SELECT 'medical_service_registers', count(*), count(DISTINCT id), min(insert_dat
 def store_current(spark: SparkSession, base: str, buckets: int | None = None) -> tuple[str, str]:
     """Store the current services bucketed by id and the current registers bucketed by
     medical_service_id, with equal bucket counts, so joins on the service id move no rows."""
-    from shardline.sources.layout import run_database, save_layout
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     db = run_database(spark, "current_views")
     svc = save_layout(current_services(spark, base), db, "services_current", sort_by=("id",), buckets=(n, "id"))
@@ -563,3 +564,66 @@ SELECT id, service_date, person_id, service_code, customer_org_id, performer_org
 FROM ms WHERE NOT EXISTS (SELECT 1 FROM service_registers r WHERE r.medical_service_id = ms.id)
 ORDER BY id
 """
+
+
+def service_history(spark: SparkSession, base: str) -> DataFrame:
+    """All versions of the services with their validity periods; any past state can be read with ``versions.as_of``."""
+    first = ["id", "version", "version_no", "valid_from", "valid_to", "is_current", "id_clickhouse", "service_date", "cost", "cost_change"]
+    out = V.history(services(spark, base))
+    return out.select(*first, *[c for c in out.columns if c not in first])
+
+
+#: The first ten columns; the others are those of the stored row.
+SERVICE_HISTORY_SQL = """
+WITH v AS (SELECT id, version, min(insert_date_clickhouse) AS valid_from,
+                  arg_max(id_clickhouse, {'t': insert_date_clickhouse, 'i': id_clickhouse}) AS id_clickhouse FROM medical_services GROUP BY 1, 2)
+SELECT v.id, v.version, row_number() OVER w AS version_no, valid_from, lead(valid_from) OVER w AS valid_to, lead(v.version) OVER w IS NULL AS is_current,
+       v.id_clickhouse, m.service_date, m.cost, m.cost - lag(m.cost) OVER w AS cost_change
+FROM v JOIN (SELECT DISTINCT id, version, id_clickhouse, service_date, cost FROM medical_services) m USING (id, version, id_clickhouse)
+WINDOW w AS (PARTITION BY v.id ORDER BY v.version)
+"""
+
+
+def billing_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    """Cost of each current service beside the sum of its current registers, with the registers of unknown services."""
+    totals = current_registers(spark, base).groupBy(F.col("medical_service_id").alias("billed")).agg(n_rows("registers"), F.sum("cost").alias("total"))
+    known = current_services(spark, base).select("id", F.col("cost").alias("service_cost"))
+    difference = F.col("register_cost") - F.col("service_cost")
+    status = (F.when(F.col("id").isNull(), "no_service").when(F.col("registers") == 0, "no_register").when(F.col("service_cost").isNull(), "no_cost")
+              .when(difference == 0, "equal").when(difference < 0, "under").otherwise("over"))
+    return (known.join(totals, F.col("id") == F.col("billed"), "full")
+            .withColumn("registers", F.coalesce("registers", F.lit(0)).cast("bigint"))
+            .withColumn("register_cost", F.coalesce("total", F.lit(0)).cast("decimal(28,2)"))
+            .select(F.coalesce("id", "billed").alias("service_id"), "service_cost", "registers", "register_cost",
+                    difference.cast("decimal(28,2)").alias("difference"), status.alias("status")))
+
+
+BILLING_RECONCILE_SQL = f"""
+WITH {_CURRENT_SERVICES_CTE}, {_CURRENT_REGISTERS_CTE},
+rows AS (SELECT id AS service_id, 1 AS known, cost AS service_cost, 0 AS registers, 0 AS register_cost FROM ms
+         UNION ALL SELECT medical_service_id, 0, NULL, 1, cost FROM msr),
+b AS (SELECT service_id, max(known) AS known, max(service_cost) AS service_cost, sum(registers) AS registers, sum(register_cost) AS register_cost
+      FROM rows GROUP BY 1)
+SELECT service_id, service_cost, registers, register_cost, register_cost - service_cost AS difference,
+       CASE WHEN known = 0 THEN 'no_service' WHEN registers = 0 THEN 'no_register' WHEN service_cost IS NULL THEN 'no_cost'
+            WHEN register_cost = service_cost THEN 'equal' WHEN register_cost < service_cost THEN 'under' ELSE 'over' END AS status FROM b
+"""
+
+
+def reshard_outpatient(spark: SparkSession, base: str, old: int = 3, new: int = 4) -> DataFrame:
+    """Store all services and registers in ``old`` shards of the service id, move them to ``new`` shards, and report what moved."""
+    db, out = run_database(spark, "reshard"), None
+    for name, rows, key, date in (("medical_services", services(spark, base), "id", "service_date"),
+                                  ("medical_service_registers", registers(spark, base), "medical_service_id", "insert_date_clickhouse")):
+        table = store_sharded(rows, f"{db}.{name}_{old}", key, date, old)
+        moved = reshard(spark, table, f"{db}.{name}_{new}", key, date, new).select(F.lit(name).alias("table"), "*")
+        out = moved if out is None else out.unionByName(moved)
+    return out
+
+
+RESHARD_OUTPATIENT_SQL = """
+WITH k AS (SELECT 'medical_services' AS "table", id AS key FROM medical_services
+           UNION ALL SELECT 'medical_service_registers', medical_service_id FROM service_registers),
+h AS (SELECT *, ('0x' || md5(key)[1:8])::BIGINT AS h FROM k)
+SELECT "table", (h % 3 + 1)::INT AS old_shard, (h % 4 + 1)::INT AS new_shard, count(*) AS rows, count(DISTINCT key) AS service_ids FROM h GROUP BY 1, 2, 3
+"""

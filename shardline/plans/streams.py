@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shardline.session import run_folder
 from shardline.sources.schemas import APP_EVENTS, WEB_EVENTS
 from shardline.sources.tables import read_table, table_path
+from shardline.streaming import active_users as A
 from shardline.streaming import rollup_stream as R
 
 
@@ -48,3 +49,24 @@ SELECT event_time::DATE AS stat_date, country, event_type, count(*)::BIGINT AS t
        0::DECIMAL(15,2) AS total_revenue
 FROM e GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
 """
+
+
+def active_users_stream(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
+    """Run the user summaries of the app events over the table; daily, weekly and monthly active users from them."""
+    read_table(spark, base, "app_events")
+    folder = run_folder(spark, "active_users_stream")
+    events = R.file_stream(spark, table_path(base, "app_events"), APP_EVENTS, max_files)
+    A.start_summaries(events, f"{folder}/summaries", f"{folder}/checkpoint").awaitTermination()
+    A.merge_summaries(spark, f"{folder}/summaries")
+    return A.active_users(spark, f"{folder}/summaries").orderBy("day")
+
+
+#: Exact counts, which the estimates come close to.
+ACTIVE_USERS_SQL = """
+WITH e AS (SELECT DISTINCT id, user_id, event_time::DATE AS day FROM app_events),
+d AS (SELECT unnest(generate_series((SELECT min(day) FROM e), (SELECT max(day) FROM e), INTERVAL 1 DAY))::DATE AS day)
+SELECT d.day, count(*) FILTER (e.day = d.day) AS events, count(DISTINCT user_id) FILTER (e.day = d.day) AS dau,
+       count(DISTINCT user_id) FILTER (e.day > d.day - 7) AS wau, count(DISTINCT user_id) AS mau
+FROM d JOIN e ON e.day BETWEEN d.day - 29 AND d.day GROUP BY 1
+UNION ALL SELECT day, 0, 0, 0, 0 FROM d WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.day BETWEEN d.day - 29 AND d.day)
+"""

@@ -12,9 +12,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shardline.functions.columns import mod_shard, round_half_up, year_month
+from shardline.functions.columns import mod_shard, random_shard, round_half_up, year_month
+from shardline.operators.asof import last_before
+from shardline.operators.rollup import daily_stats
+from shardline.operators.versions import latest
 from shardline.plans.common import as_of_or_max, midnight_days_before, n_rows
-from shardline.sources.tables import read_table, web_events, web_events_country
+from shardline.sources.layout import run_database, save_layout
+from shardline.sources.tables import read_table, shop_orders, web_events, web_events_country
 
 FUNNEL_STEPS = ["page_view", "add_to_cart", "purchase"]
 
@@ -229,3 +233,55 @@ SELECT event_time::DATE AS stat_date, country, event_type, count(*)::BIGINT AS t
        0::DECIMAL(15,2) AS total_revenue
 FROM e GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
 """
+
+
+def daily_sales_stats(spark: SparkSession, base: str, shards: int = 4) -> DataFrame:
+    """Daily statistics of the web events with orders and revenue, as a stored table by month.
+
+    Orders carry no country. Each counts as a purchase in the country of its buyer's latest web event before it, '' without one.
+    """
+    events = web_events_country(spark, base, ["user_id", "event_time", "event_type", "country"])
+    orders = last_before(shop_orders(spark, base, ["user_id", "order_date", "total_amount"]), events, "user_id", "order_date", "event_time", "event_id", "country")
+    sales = (orders.groupBy(F.to_date("order_date").alias("stat_date"), F.coalesce("country", F.lit("")).alias("country"), F.lit("purchase").alias("event_type"))
+             .agg(n_rows("orders"), F.sum("total_amount").alias("revenue")))
+    keys = ["stat_date", "country", "event_type"]
+    number = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    stats = (daily_stats(events).drop("total_orders", "total_revenue").join(sales, keys, "full")
+             .select(*keys, number("total_events"), number("unique_users"), F.coalesce("orders", F.lit(0)).cast("bigint").alias("total_orders"),
+                     F.coalesce("revenue", F.lit(0)).cast("decimal(15,2)").alias("total_revenue"),
+                     random_shard(shards).alias("shard"), year_month("stat_date").alias("ym")))
+    table = save_layout(stats, run_database(spark, "daily_sales"), "daily_stats", ["ym"], ("stat_date", "country", "event_type"))
+    return spark.table(table).drop("shard", "ym")
+
+
+DAILY_SALES_STATS_SQL = """
+WITH e AS (SELECT DISTINCT event_id, user_id, event_time, lower(trim(event_type)) AS event_type, upper(trim(country)) AS country FROM web_events),
+o AS (SELECT DISTINCT order_id, user_id, order_date, total_amount FROM shop_orders),
+p AS (SELECT o.order_id, arg_max(e.country, {'t': e.event_time, 'i': e.event_id}) AS country
+      FROM o JOIN e ON e.user_id = o.user_id AND e.event_time <= o.order_date GROUP BY 1),
+r AS (SELECT event_time::DATE AS stat_date, country, event_type, 1 AS event, user_id, 0 AS sale, 0 AS amount FROM e
+      UNION ALL SELECT order_date::DATE, coalesce(p.country, ''), 'purchase', 0, NULL, 1, total_amount FROM o LEFT JOIN p USING (order_id))
+SELECT stat_date, country, event_type, sum(event)::BIGINT AS total_events, count(DISTINCT user_id) AS unique_users, sum(sale)::BIGINT AS total_orders,
+       sum(amount)::DECIMAL(15,2) AS total_revenue FROM r GROUP BY 1, 2, 3
+"""
+
+
+def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Of the users who registered in a month, how many have a web event in that month and in each later one."""
+    month = lambda column: F.year(column) * 12 + F.month(column)
+    users = latest(read_table(spark, base, "site_users"), ["user_id"], ["created_at"]).select(
+        "user_id", year_month("registration_date").alias("cohort"), month("registration_date").alias("joined"))
+    active = read_table(spark, base, "web_events").select("user_id", month("event_time").alias("seen")).distinct()
+    found = (users.join(active, "user_id").where("seen >= joined").groupBy("cohort", (F.col("seen") - F.col("joined")).cast("int").alias("months_since"))
+             .agg(n_rows("active_users")))
+    return (found.join(users.groupBy("cohort").agg(n_rows("cohort_users")), "cohort")
+            .select("cohort", "months_since", "cohort_users", "active_users", (F.col("active_users") * F.lit(100.0) / F.col("cohort_users")).alias("retention")))
+
+
+COHORT_RETENTION_SQL = """
+WITH u AS (SELECT user_id, date_trunc('month', arg_max(registration_date, created_at)) AS joined FROM site_users GROUP BY 1),
+a AS (SELECT DISTINCT user_id, date_trunc('month', event_time) AS seen FROM web_events),
+f AS (SELECT joined, datediff('month', joined, seen)::INT AS months_since, count(*) AS active FROM u JOIN a USING (user_id) WHERE seen >= joined GROUP BY 1, 2)
+SELECT (year(joined) * 100 + month(joined))::INT AS cohort, months_since, n AS cohort_users, active AS active_users, active * 100 / n AS retention
+FROM f JOIN (SELECT joined, count(*) AS n FROM u GROUP BY 1) USING (joined)
+"""

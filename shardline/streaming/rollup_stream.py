@@ -1,18 +1,17 @@
 """Rollups kept current by Structured Streaming, exactly once across restarts.
 
-Events are read as a file stream. A stateful ``dropDuplicates`` on the event id drops rows
-delivered more than once, even when the copies arrive in different micro-batches. Each micro-batch
-then writes *user-level partials*: one row per (group, user_id) with that user's new events, into
+Events are read as a file stream. Rows delivered more than once are dropped, even when the copies arrive in different
+micro-batches: the ids are stored by event day beside the rollup, and a batch is compared with those of the days that it touches.
+So the stream itself keeps no state, however long it runs, and an event counts on its own day, however late it comes.
+
+Each micro-batch then writes *user-level partials*: one row per (group, user_id) with that user's new events, into
 a partials table partitioned by month and batch id. A replayed batch (after a crash between the
-write and the commit of the checkpoint) overwrites its own batch partition, so counts never
+write and the commit of the checkpoint) overwrites its own ids and partials, so counts never
 double. Reading the rollup sums the events of a group and counts its distinct users over all
 partials, which is exact whatever the batch sizes, and the partials stay far smaller than the
 events because a user's many events in one hour fold into one row.
 
 Finished batches can be merged (``merge_batches``), so that reads do not open files for every batch there ever was.
-
-The dedup state holds every distinct id. A watermark would bound it, but also discard late events that
-are no copies, so there is none.
 """
 
 from __future__ import annotations
@@ -21,13 +20,13 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shardline.functions.columns import lower_trim, upper_trim, year_month
-from shardline.session import prepare
+from shardline.session import prepare, shared_root
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
@@ -63,13 +62,43 @@ def partial_writer(target: str, group: Sequence[str], month_col: str,
     return write
 
 
+def new_events(batch: DataFrame, batch_id: int, ids: str, id_col: str, time_col: str = "event_time") -> DataFrame:
+    """The events of a batch that no earlier batch had, one row per id; their ids are stored under ``ids`` by event month and batch.
+
+    Of the stored ids only those of the batch's own days are read: partitions skip other months, and the order in the files other days. A replayed batch is compared with the batches before it, as it was the first time.
+    """
+    spark = batch.sparkSession
+    shared_root(spark)
+    rows = batch.dropDuplicates([id_col]).withColumn("_ym", year_month(time_col)).withColumn("_day", F.to_date(time_col))
+    days = rows.select("_ym", "_day").distinct().collect()
+    try:
+        seen = spark.read.schema(f"{id_col} {batch.schema[id_col].dataType.simpleString()}, _day date, _ym int, batch_id bigint").parquet(ids)
+        seen = seen.where(F.col("_ym").isin(sorted({d["_ym"] for d in days})) & F.col("_day").isin([d["_day"] for d in days]) & (F.col("batch_id") < batch_id))
+        rows = rows.join(seen.select("_day", id_col), ["_day", id_col], "left_anti")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    rows = rows.checkpoint(eager=True)
+    (rows.select(id_col, "_day", "_ym", F.lit(batch_id).cast("bigint").alias("batch_id")).hint("rebalance", "_ym").sortWithinPartitions("_ym", "_day")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_ym", "batch_id").parquet(ids))
+    return rows.drop("_ym", "_day")
+
+
+def start_batches(events: DataFrame, id_col: str, target: str, checkpoint: str, write: Callable[[DataFrame, int], None],
+                  available_now: bool = True) -> StreamingQuery:
+    """Start a stream that hands the new events of each batch to ``write``."""
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write(new_events(batch, batch_id, f"{target}_ids", id_col), batch_id)
+
+    writer = events.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def start_rollup(events: DataFrame, id_col: str, target: str, checkpoint: str,
                  group: Sequence[str], month_col: str, prepare_batch: Callable[[DataFrame], DataFrame],
                  available_now: bool = True) -> StreamingQuery:
-    writer = (events.dropDuplicates([id_col]).writeStream.foreachBatch(partial_writer(target, group, month_col, prepare_batch))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_batches(events, id_col, target, checkpoint, partial_writer(target, group, month_col, prepare_batch), available_now)
 
 
 HOURLY_GROUP = ("event_hour", "event_type", "country")
@@ -120,8 +149,8 @@ def read_partials(spark: SparkSession, target: str) -> DataFrame:
     return merged.unionByName(batches.filter(F.col("batch_id") > upto))
 
 
-def merge_batches(spark: SparkSession, target: str, group: Sequence[str]) -> None:
-    """Merge the partials of finished batches into one row per (group, user_id).
+def merge_batches(spark: SparkSession, target: str, group: Sequence[str], merged_columns: Sequence[Column] | None = None) -> None:
+    """Merge the partials of finished batches into one row per (group, user_id), or per group with ``merged_columns`` to merge the others.
 
     The newest batch could still be replayed, so it stays apart. Merged partials are written to a folder of their own, and
     count from the moment that a row in ``<target>_merges`` names it: a run that stops before that changes nothing. Readers
@@ -133,7 +162,9 @@ def merge_batches(spark: SparkSession, target: str, group: Sequence[str]) -> Non
         return
     folder = f"{target}_merged/{upto}-{uuid.uuid4().hex[:12]}"
     done = read_partials(spark, target).filter(F.col("batch_id") <= upto)
-    merged = done.groupBy("ym", *group, "user_id").agg(F.sum("events").cast("bigint").alias("events"))
+    if merged_columns is None:
+        group, merged_columns = [*group, "user_id"], [F.sum("events").cast("bigint").alias("events")]
+    merged = done.groupBy("ym", *group).agg(*merged_columns)
     merged.hint("rebalance", "ym").write.partitionBy("ym").parquet(folder)
     spark.createDataFrame([(upto, folder)], "upto bigint, folder string").write.mode("append").parquet(f"{target}_merges")
 
