@@ -31,16 +31,16 @@ select row from texts join firsts using (text) where row != first.row
 """
 
 _PRINTS = """
-select row, explode(transform(marks, m -> struct(cast(m & {places} as int) as pos, grams[cast(m & {places} as int)] as print))) as at
-from (select row, inline(transform(array({grams}), g -> struct(g as grams, filter(array_distinct({smallest}), m -> (m & {places}) <= size(g) - {size}) as marks)))
+select row, explode(transform(marks, m -> struct(cast(m & {places} as int) as pos, xxhash64(slice(hashes, cast(m & {places} as int) + 1, {size})) as print))) as at
+from (select row, inline(transform(array({hashes}), h -> struct(h as hashes, filter(array_distinct({smallest}), m -> (m & {places}) <= size(h) - {size}) as marks)))
       from {docs} where length(text) >= 2 * {words} - 1)
-where size(grams) >= {words}
+where size(hashes) >= {words}
 """
 
 _RUNS = """
-select row, id, inline(transform(array({grams}), g -> transform(
-         array_distinct(flatten(transform(near, a -> sequence(greatest(a - {before}, 0), least(a, size(g) - {words}))))),
-         p -> struct(p as pos, xxhash64(g[p], g[p + {words} - {size}]) as run)))[0])
+select row, id, inline(transform(array({hashes}), h -> transform(
+         array_distinct(flatten(transform(near, a -> sequence(greatest(a - {before}, 0), least(a, size(h) - {words}))))),
+         p -> struct(p as pos, xxhash64(slice(h, p + 1, {words})) as run)))[0])
 from {docs} join (select row, collect_list(pos) as near from {prints} join {shared} using (print) group by row) using (row)
 """
 
@@ -62,10 +62,10 @@ transform(array(regexp_extract_all(text, '[ \\t\\n\\x0B\\f\\r]*[^ \\t\\n\\x0B\\f
 """.replace("{space}", _SPACE)
 
 
-def _doubled(array: str, size: int, join: str) -> str:
-    """SQL for ``join`` over each ``size`` (a power of two) neighbours in ``array``, by joining ever longer halves."""
+def _window_least(array: str, size: int) -> str:
+    """SQL for the least of each ``size`` (a power of two) neighbours in ``array``, by joining ever longer halves."""
     steps = ", ".join(str(1 << i) for i in range(size.bit_length() - 1))
-    return f"aggregate(array({steps}), {array}, (a, by) -> zip_with(a, slice(a, by + 1, size(a)), (x, y) -> {join}(x, y)))" if steps else array
+    return f"aggregate(array({steps}), {array}, (a, by) -> zip_with(a, slice(a, by + 1, size(a)), (x, y) -> least(x, y)))" if steps else array
 
 
 def _filled(query: str, **values: object) -> str:
@@ -92,14 +92,13 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     base = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered")
     named = base.select("row", F.col("doc")[id_column].alias("id"), F.col("doc")[text_column].alias("text"))
     power = lambda most: 1 << (max(1, most).bit_length() - 1)
-    size, whole = power(words // 2), power(words)
-    smallest = _doubled(f"transform(g, (x, i) -> (x & {~_PLACES}) | i)", power(words - size + 1), "least")
+    size = power(words // 2)
+    smallest = _window_least(f"transform(h, (x, i) -> (x & {~_PLACES}) | i)", power(words - size + 1))
     copies = stored(spark.sql(_filled(_COPIES, words=words), docs=named), "copies")
-    prints = spark.sql(_filled(_PRINTS, grams=_doubled(_HASHES, size, "xxhash64"), smallest=smallest, places=_PLACES, size=size, words=words), docs=named)
+    prints = spark.sql(_filled(_PRINTS, hashes=_HASHES, smallest=smallest, places=_PLACES, size=size, words=words), docs=named)
     prints = stored(prints.select("row", "at.*").join(copies, "row", "left_anti"), "fingerprints")
     shared = stored(prints.groupBy("print").count().where("count > 1").select("print"), "shared_fingerprints")
-    runs = stored(spark.sql(_filled(_RUNS, grams=_doubled(_HASHES, whole, "xxhash64"), before=words - size, size=whole, words=words),
-                            docs=named, prints=prints, shared=shared), "runs")
+    runs = stored(spark.sql(_filled(_RUNS, hashes=_HASHES, before=words - size, words=words), docs=named, prints=prints, shared=shared), "runs")
     origins = stored(spark.sql(_ORIGINS, runs=runs), "first_places")
     cuts = spark.sql(_filled(_CUTS, words=words), runs=runs, origins=origins)
     lines = lambda text: F.when(text == "", 0).otherwise(F.size(F.split(text, "\n", -1)))
