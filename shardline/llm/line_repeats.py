@@ -14,15 +14,17 @@ compared with its first place only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardline.llm.tables import read_corpus, stored
 
 _SPACE = r"' \t\n\u000B\u000C\r'"
 _HASHES = r"transform(split(btrim(text, " + _SPACE + r"), '[ \\t\\n\\x0B\\f\\r]+'), w -> xxhash64(w))"
-#: Positions are kept in the low bits of a hash while the smallest is looked for; no text has more words.
-_PLACES = (1 << 30) - 1
+#: Positions are kept in the low bits of a hash while the smallest is looked for, and of a document's number after that. So a text
+#: has at most 2^28 words, and a corpus 2^35 documents.
+_BITS = 28
+_PLACES = (1 << _BITS) - 1
 
 _COPIES = """
 with texts as (select row, id, md5(cast(text as binary)) as text from {docs} where length(text) >= 2 * {words} - 1),
@@ -38,19 +40,20 @@ where size(hashes) >= {words}
 """
 
 _RUNS = """
-select row, id, inline(transform(array({hashes}), h -> transform(
+select inline(transform(array({hashes}), h -> transform(
          array_distinct(flatten(transform(near, a -> sequence(greatest(a - {before}, 0), least(a, size(h) - {words}))))),
-         p -> struct(p as pos, xxhash64(slice(h, p + 1, {words})) as run)))[0])
-from {docs} join (select row, collect_list(pos) as near from {prints} join {shared} using (print) group by row) using (row)
+         p -> struct(shiftleft(number, {bits}) + p as place, xxhash64(slice(h, p + 1, {words})) as run)))[0])
+from {docs} join (select row, collect_list(pos) as near from {prints} join {shared} using (print) group by row) using (row) join {order} using (row)
 """
 
-_ORIGINS = "select run, min(struct(id is null as unnamed, id, row, pos)) as origin from {runs} group by run having count(*) > 1"
+_ORIGINS = "select run, min(place) as origin from {runs} group by run having count(*) > 1"
 
 _CUTS = """
 select row, zip_with(filter(at, (p, i) -> i = 0 or p > at[i - 1] + {words}),
                      filter(at, (p, i) -> i = size(at) - 1 or at[i + 1] > p + {words}), (p, q) -> struct(p as first, q + {words} as last)) as cuts
-from (select row, array_sort(collect_list(pos)) as at
-      from {runs} join {origins} using (run) where row != origin.row or pos >= origin.pos + {words} group by row)
+from (select shiftright(place, {bits}) as number, array_sort(collect_list(cast(place & {places} as int))) as at
+      from {runs} join {origins} using (run)
+      where shiftright(place, {bits}) != shiftright(origin, {bits}) or place >= origin + {words} group by 1) join {order} using (number)
 """
 
 _REST = r"""
@@ -74,6 +77,16 @@ def _filled(query: str, **values: object) -> str:
     return query
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """``row`` and its ``number`` from 0 in the order of ``id``, rows without id last."""
+    ordered = stored(rows.select("row", "id").orderBy(F.col("id").isNull(), "id", "row").select("row", F.monotonically_increasing_id().alias("place")), "order")
+    part = F.shiftright("place", 33).alias("part")
+    sizes = ordered.groupBy(part).agg(F.count(F.lit(1)).alias("size"))  # one row for each sorted partition
+    starts = sizes.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("start"))
+    return ordered.select("row", part, "place").join(F.broadcast(starts), "part").select(
+        "row", (F.col("start") + F.col("place").bitwiseAND(F.lit((1 << 33) - 1))).alias("number"))
+
+
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 50,
                           removed: str = "lines_removed") -> DataFrame:
     """Delete each passage of ``words`` words or more that stands earlier in the corpus, whole lines or parts of lines.
@@ -98,9 +111,10 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     prints = spark.sql(_filled(_PRINTS, hashes=_HASHES, smallest=smallest, places=_PLACES, size=size, words=words), docs=named)
     prints = stored(prints.select("row", "at.*").join(copies, "row", "left_anti"), "fingerprints")
     shared = stored(prints.groupBy("print").count().where("count > 1").select("print"), "shared_fingerprints")
-    runs = stored(spark.sql(_filled(_RUNS, hashes=_HASHES, before=words - size, words=words), docs=named, prints=prints, shared=shared), "runs")
+    order = stored(_numbered(named), "numbers")
+    runs = stored(spark.sql(_filled(_RUNS, hashes=_HASHES, before=words - size, words=words, bits=_BITS), docs=named, prints=prints, shared=shared, order=order), "runs")
     origins = stored(spark.sql(_ORIGINS, runs=runs), "first_places")
-    cuts = spark.sql(_filled(_CUTS, words=words), runs=runs, origins=origins)
+    cuts = spark.sql(_filled(_CUTS, words=words, bits=_BITS, places=_PLACES), runs=runs, origins=origins, order=order)
     lines = lambda text: F.when(text == "", 0).otherwise(F.size(F.split(text, "\n", -1)))
     changed = cuts.withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
     out = base.join(changed, "row", "left").withColumn("text", F.col("doc")[text_column])
