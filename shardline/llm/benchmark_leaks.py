@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardline.llm.tables import read_corpus, slices
+from shardline.llm.tables import read_corpus, slices, stored
 from shardline.llm.words import text_bytes, window_hashes, word_hashes, word_spans
 
 _SENTENCE = re.compile(r"(?<=[.!?])\s+|\n+")
@@ -56,6 +56,35 @@ def _overlap(part: np.ndarray, passage: np.ndarray) -> float:
     return float(np.isin(np.unique(own), there).mean()) if len(own) else 1.0
 
 
+@dataclass
+class ItemStatistics:
+    """What an item's score depends on beside the item: figures over all test items, and in how many of them each term is."""
+    items: int
+    mean_length: float
+    longest: int
+    terms: np.ndarray
+    held: np.ndarray
+
+
+def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct term of an item, with the item's length in the first of its rows."""
+    for batch in batches:
+        words, first = hashed_words(batch.column("text").cast(pa.large_string()))
+        for a, b in zip(first[:-1], first[1:]):
+            terms = np.unique(words[a:b])
+            yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(np.where(np.arange(len(terms)) == 0, b - a, 0))], ["term", "length"])
+
+
+def item_statistics(part: DataFrame, counts: DataFrame) -> ItemStatistics:
+    """The figures over all items, with the terms of one part of them. ``counts`` has the rows of ``_term_counts`` for all."""
+    n, total, longest = counts.where("length > 0").agg(F.count(F.lit(1)), F.sum("length"), F.max("length")).first()
+    own = part.select("text").mapInArrow(_term_counts, "term long, length long").select("term").distinct()
+    held = counts.join(own, "term").groupBy("term").agg(F.count(F.lit(1)).alias("held")).toArrow()
+    terms = held.column("term").to_numpy().view(np.uint64)
+    order = np.argsort(terms)
+    return ItemStatistics(n, total / n, longest, terms[order], held.column("held").to_numpy()[order])
+
+
 @dataclass
 class ItemIndex:
     """Inverted index over a bounded set of test items."""
@@ -71,7 +100,9 @@ class ItemIndex:
     stride: int
 
     @classmethod
-    def build(cls, item_ids: list[int], texts: list[str], threshold: float, block: int = 32, k1: float = 1.2, b: float = 0.75) -> ItemIndex:
+    def build(cls, item_ids: list[int], texts: list[str], threshold: float, over_all: ItemStatistics | None = None, block: int = 32, k1: float = 1.2,
+              b: float = 0.75) -> ItemIndex:
+        """Index the items; ``over_all`` has the figures of all items if these are only a part."""
         words, first = hashed_words(pa.array(texts, pa.large_string()))
         lengths = np.diff(first)
         owner = np.repeat(np.arange(len(texts)), lengths)
@@ -79,8 +110,10 @@ class ItemIndex:
         pairs, times = np.unique(which.astype(np.int64) * len(texts) + owner, return_counts=True)
         term, item = pairs // len(texts), pairs % len(texts)
         held = np.bincount(term, minlength=len(terms))
-        idf = np.log1p((len(texts) - held + 0.5) / (held + 0.5))
-        scores = idf[term] * times * (k1 + 1) / (times + k1 * (1 - b + b * lengths[item] / lengths.mean()))
+        whole = over_all or ItemStatistics(len(texts), lengths.mean(), int(lengths.max()), terms, held)
+        held = whole.held[np.searchsorted(whole.terms, terms)]
+        idf = np.log1p((whole.items - held + 0.5) / (held + 0.5))
+        scores = idf[term] * times * (k1 + 1) / (times + k1 * (1 - b + b * lengths[item] / whole.mean_length))
         scores /= np.bincount(item, scores, len(texts))[item]
         # the most widespread terms become common, as long as they give no item half of the threshold
         common, sums = np.zeros(len(terms), bool), np.zeros(len(texts))
@@ -97,7 +130,7 @@ class ItemIndex:
         parts = [question_and_answer(t) for t in texts]
         hashed = [[hashed_words(pa.array([p]))[0] for p in pair] for pair in parts]
         return cls(np.array(item_ids), [q for q, _ in hashed], [a for _, a in hashed], terms, at, item, scores, common, bound[blocks],
-                   max(64, int(lengths.max())))
+                   max(64, whole.longest))
 
     def candidates(self, words: np.ndarray, first: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of passage and item that can reach the threshold. Passage p begins at cell p (``stride`` words) and has
@@ -156,7 +189,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc
     """Test items that a document holds.
 
     ``benchmark`` has ``item_id`` and ``text``. Items are indexed ``most_items`` at a time, and every document is searched
-    with each of these indexes, so what is sent to the executors stays bounded. Returns for each document and item found the
+    with each of these indexes, so what is sent to the executors stays bounded; scores always refer to all items. Returns for each document and item found the
     id column, ``item_id``, ``score`` (at least ``threshold``; 1 is the whole item), ``question_overlap`` and
     ``answer_overlap`` (shares of their word triples in the passage, at least ``overlap`` each) and ``first_word`` of the best
     passage. Case and punctuation do not matter. Null or wordless items and texts match nothing. Items that repeat are found each; repeated
@@ -166,12 +199,15 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     items = benchmark.select(F.col("item_id").cast("long"), "text").where(r"text rlike '[\\pL\\pM\\pN]'")
     blocks = max(1, -(-items.count() // most_items))
+    counts = stored(items.select("text").mapInArrow(_term_counts, "term long, length long"), "item_terms") if blocks > 1 else None
     found = spark.createDataFrame([], _FOUND)
     for k in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect() if blocks > 1 else items.collect()
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k) if blocks > 1 else items
+        part = chosen.collect()
         if part:
+            over_all = item_statistics(chosen, counts) if blocks > 1 else None
             part.sort(key=lambda r: (len(r.text), r.text))
-            index = spark.sparkContext.broadcast(ItemIndex.build([r.item_id for r in part], [r.text for r in part], threshold))
+            index = spark.sparkContext.broadcast(ItemIndex.build([r.item_id for r in part], [r.text for r in part], threshold, over_all))
             found = found.union(docs.mapInArrow(_search(index, threshold, overlap), _FOUND))
     return found.withColumnRenamed("id", id_column)
 

@@ -36,9 +36,15 @@ def text_part(text: Column) -> Column:
     return F.array(F.struct(F.lit("text").alias("type"), text.alias("text"), *(nothing.alias(c) for c in ("ref", "width", "height", "seconds", "pages"))).cast(PART))
 
 
-def _placeholder(part: Column) -> Column:
-    known = part["type"].isin("image", "audio", "document")
-    return F.when(known, F.concat(F.lit("<|"), part["type"], F.lit("|>"))).otherwise(escape(F.coalesce(part["text"], F.lit(""))))
+def _content(parts: Column) -> Column:
+    """All parts in order, attachments as placeholders. Texts that follow each other are escaped as one text, since a control
+    string can begin in one and end in the next."""
+    attached = lambda p: p["type"].isin("image", "audio", "document")
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+    step = lambda so_far, p: F.when(F.coalesce(attached(p), F.lit(False)), F.struct(
+        F.concat(so_far["done"], escape(so_far["text"]), F.lit("<|"), p["type"], F.lit("|>")).alias("done"), F.lit("").alias("text"))).otherwise(
+        F.struct(so_far["done"].alias("done"), F.concat(so_far["text"], F.coalesce(p["text"], F.lit(""))).alias("text")))
+    return F.aggregate(parts, start, step, lambda end: F.concat(end["done"], escape(end["text"])))
 
 
 def _tokens(part: Column) -> Column:
@@ -64,7 +70,7 @@ def format_chats(turns: DataFrame, id_column: str = "conv_id", learn: str = "ass
                            lambda p: F.struct(p["type"].alias("type"), p["ref"].alias("ref"), _tokens(p).alias("tokens")))
     flat = turns.select(
         F.col(id_column).alias("id"), "turn", F.coalesce("role", F.lit("")).alias("role"),
-        F.array_join(F.transform(parts, _placeholder), "").alias("content"), attached.alias("attached"))
+        _content(parts).alias("content"), attached.alias("attached"))
     head = flat.withColumn("head", F.concat(F.lit("<|turn|>"), escape(F.col("role")), F.lit("<|says|>")))
     sized = head.withColumn("size", F.length("head") + F.length("content") + len("</s>"))
     order = "partition by id order by turn is null, turn, role, content, attached rows unbounded preceding"

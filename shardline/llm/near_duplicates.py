@@ -86,7 +86,8 @@ def _first_shingles(size: int, percent: int):
             once = np.zeros(len(keys), bool)
             once[np.unique(keys, return_index=True)[1]] = True
             common = least_common(counts, percent)
-            take = np.where(once & (counts > 2), np.minimum(counts, counts - common + _spare(common)), 0)
+            # a set of n shingles can only be linked with another one if n of n + 1 are enough
+            take = np.where(once & (100 * counts >= percent * (counts + 1)), np.minimum(counts, counts - common + _spare(common)), 0)
             inner = np.arange(take.sum()) - np.repeat(np.cumsum(take) - take, take)
             tokens = sets[np.repeat(np.cumsum(counts) - counts, take) + inner]
             owner = np.repeat(np.arange(len(counts)), take)
