@@ -29,7 +29,7 @@ from shardline.llm.words import text_bytes, word_hashes
 ALIGNED = ("block long, key binary, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links binary, "
            "pair long, place int, documents long")
 MEASURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 #: Last bytes of the white space characters beyond ASCII. After the byte C3 they end letters.
 _WIDE_SPACE = np.zeros(256, bool)
@@ -53,7 +53,7 @@ class PairAligner:
     aligned once, and looked up after that. When ``most`` parts are known, all are forgotten; that only costs time.
     """
 
-    def __init__(self, path_a: str, path_b: str, most: int = 400_000):
+    def __init__(self, path_a: str, path_b: str, most: int = 300_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         import sentencepiece
         from tokenizers import Tokenizer
@@ -64,6 +64,10 @@ class PairAligner:
         self.bytes_a = {i: bytes(letters[c] for c in name) if letters.keys() >= set(name) else name.encode() for name, i in names}
         self.bytes_b = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("▁", " ").encode()
                         for i in range(self.b.get_piece_size())]
+        self.size_a = np.array([len(self.bytes_a[i]) for i in range(len(self.bytes_a))])
+        self.size_b = np.array([*map(len, self.bytes_b)])
+        decimals = [b"%d," % i for i in range(max(len(self.bytes_a), len(self.bytes_b)))]
+        self.number_text, self.number_at = np.frombuffer(b"".join(decimals), np.uint8), _sums(np.array([*map(len, decimals)]))
         self._forget()
 
     def _forget(self) -> None:
@@ -71,37 +75,61 @@ class PairAligner:
         self.groups: list[bytes] = []
         self.pairs: dict[int, int] = {}
         #: tokens of A, tokens of B, groups and links of each part, and whether its tokens give its bytes
-        self.counts, self.exact = np.zeros((0, 4), np.int64), np.zeros(0, bool)
-        self.links, self.first = np.zeros(0, np.int64), np.zeros(1, np.int64)
-
-    def _align(self, part: bytes, a: list[int], b: list[int]) -> tuple[tuple[int, int, int, int], bytes, list[int], bool]:
-        ta, tb = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if b"".join(ta) != part or b"".join(tb) != part:
-            return (0, 0, 0, 0), b"", [], False
-        groups, links, i, j = [], [], 0, 0
-        while i < len(a):
-            from_a, from_b, end_a, end_b = i, j, len(ta[i]), len(tb[j])
-            i, j = i + 1, j + 1
-            while end_a != end_b:
-                if end_a < end_b:
-                    end_a, i = end_a + len(ta[i]), i + 1
-                else:
-                    end_b, j = end_b + len(tb[j]), j + 1
-            groups.append(f"{','.join(map(str, a[from_a:i]))}|{','.join(map(str, b[from_b:j]))}")
-            links += [x << 32 | y for x in a[from_a:i] for y in b[from_b:j]]
-        return (len(a), len(b), len(groups), len(links)), ";".join(groups).encode(), links, True
-
-    def _learn(self, hashes: list[int], parts: list[bytes]) -> None:
-        texts = [part.decode("utf-8", "replace") for part in parts]
-        in_a = self.a.encode_batch_fast(texts, add_special_tokens=False)
+        self.counts, self.exact = np.zeros((0, 4), np.int32), np.zeros(0, bool)
+        self.links, self.first = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def _encode(self, runs: list[list[bytes]]) -> tuple[list[tuple[bytes, list[int], list[int]]], list[bytes]]:
+        """Parts with their tokens, for runs of parts that are encoded as one text each, and the parts that a vocabulary changes."""
+        texts = [b"".join(run).decode("utf-8", "replace") for run in runs]
+        in_a = [found.ids for found in self.a.encode_batch_fast(texts, add_special_tokens=False)]
         in_b = self.b.encode([text[1:] for text in texts], num_threads=1)
-        found = [self._align(part, a.ids, b) for part, a, b in zip(parts, in_a, in_b)]
-        self.known.update(zip(hashes, range(len(self.groups), len(self.groups) + len(parts))))
-        self.groups += [own for _, own, _, _ in found]
-        self.counts = np.concatenate([self.counts, np.array([own for own, _, _, _ in found], np.int64)])
-        self.exact = np.concatenate([self.exact, np.array([own for *_, own in found], bool)])
+        good, changed = [], []
+        for run, a, b in zip(runs, in_a, in_b):
+            if b"".join(map(self.bytes_a.__getitem__, a)) == b"".join(map(self.bytes_b.__getitem__, b)) == b"".join(run):
+                good.append((run, a, b))
+            elif len(run) == 1:
+                changed += run
+            else:
+                more, others = self._encode([[part] for part in run])
+                good, changed = good + more, changed + others
+        return good, changed
+
+    def _learn(self, numbers: dict[bytes, int]) -> None:
+        """Align new parts, given with their hashes. Parts that end in white space are encoded alone, as it would join the next one's."""
+        joinable = [part for part in numbers if not part.decode("utf-8", "replace")[-1].isspace()]
+        alone = [[part] for part in numbers.keys() - set(joinable)]
+        good, changed = self._encode([joinable[i : i + 256] for i in range(0, len(joinable), 256)] + alone)
+        parts = [part for run, _, _ in good for part in run]
+        a, b = (np.fromiter((i for found in good for i in found[side]), np.int64) for side in (1, 2))
+        end_a, end_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
+        ends = np.intersect1d(end_a, end_b, assume_unique=True)
+        up_to_a, up_to_b = _sums(np.bincount(np.searchsorted(ends, end_a), minlength=len(ends))), _sums(np.bincount(np.searchsorted(ends, end_b), minlength=len(ends)))
+        n_a, n_b = np.diff(up_to_a), np.diff(up_to_b)
+        last = np.concatenate([[0], np.searchsorted(ends, np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts))), "right")])
+        links = _sums(n_a * n_b)
+        counts = np.stack([np.diff(total[last]) for total in (up_to_a, up_to_b, np.arange(len(ends) + 1), links)], 1)
+
+        inner = np.arange(links[-1]) - np.repeat(links[:-1], n_a * n_b)
+        width = np.repeat(n_b, n_a * n_b)
+        codes = a[np.repeat(up_to_a[:-1], n_a * n_b) + inner // np.maximum(width, 1)] << 32 | b[np.repeat(up_to_b[:-1], n_a * n_b) + inner % np.maximum(width, 1)]
+        distinct, which = np.unique(codes, return_inverse=True)
         pairs = self.pairs
-        self.links = np.concatenate([self.links, np.fromiter((pairs.setdefault(x, len(pairs)) for _, _, own, _ in found for x in own), np.int64)])
+        places = np.fromiter((pairs.setdefault(code, len(pairs)) for code in distinct.tolist()), np.int32, len(distinct))
+
+        # the groups as text: the tokens of A and of B by turns, each with the mark that follows it
+        ids, marks = np.zeros(len(a) + len(b), np.int64), np.full(len(a) + len(b), ord(","), np.uint8)
+        ids[np.arange(len(a)) + np.repeat(up_to_b[:-1], n_a)], ids[np.arange(len(b)) + np.repeat(up_to_a[1:], n_b)] = a, b
+        marks[up_to_a[1:] + up_to_b[:-1] - 1], marks[up_to_a[1:] + up_to_b[1:] - 1] = ord("|"), ord(";")
+        size = np.diff(self.number_at)[ids]
+        text, text_end = self.number_text[_expand(self.number_at[ids], size)], _sums(size)
+        text[text_end[1:] - 1] = marks
+        cuts, data = text_end[(up_to_a + up_to_b)[last]].tolist(), text.tobytes()
+
+        self.known.update((numbers[part], len(self.groups) + i) for i, part in enumerate(parts + changed))
+        self.groups += [data[i : j - 1] for i, j in zip(cuts, cuts[1:])] + [b""] * len(changed)
+        self.counts = np.concatenate([self.counts, counts.astype(np.int32), np.zeros((len(changed), 4), np.int32)])
+        self.exact = np.concatenate([self.exact, np.arange(len(parts) + len(changed)) < len(parts)])
+        self.links = np.concatenate([self.links, places[which]])
         self.first = _sums(self.counts[:, 3])
 
     def parts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -125,7 +153,7 @@ class PairAligner:
         new = [i for i, key in enumerate(keys) if key not in self.known]
         if new:
             data = raw.tobytes()
-            self._learn([keys[i] for i in new], [data[starts[where[i]] : ends[where[i]]] for i in new])
+            self._learn({data[starts[where[i]] : ends[where[i]]]: keys[i] for i in new})
         places = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))
         return places[which], np.searchsorted(starts, at)
 
@@ -143,7 +171,7 @@ def _align_blocks(path_a: str, path_b: str):
             parts, first = aligner.parts(batch.column("text"))
             n, copies = batch.num_rows, batch.column("copies").to_numpy()
             exact = np.diff(_sums(~aligner.exact[parts])[first]) == 0
-            counts = np.stack([np.diff(_sums(own)[first]) for own in aligner.counts[parts].T]) * exact
+            counts = np.stack([np.diff(_sums(own)[first]) for own in aligner.counts[parts].T.astype(np.int64)]) * exact
             numbers, groups = parts.tolist(), aligner.groups
             digests = [hashlib.sha256(b";".join([groups[i] for i in numbers[a:b]])).hexdigest() if b > a and ok else ""
                        for a, b, ok in zip(first[:-1].tolist(), first[1:].tolist(), exact.tolist())]
@@ -152,7 +180,7 @@ def _align_blocks(path_a: str, path_b: str):
             kept = exact[owner]
             own, times = np.unique(owner[kept] * len(groups) + parts[kept], return_counts=True)
             text, part = np.divmod(own, len(groups))
-            size = aligner.counts[part, 3]
+            size = aligner.counts[part, 3].astype(np.int64)
             width = max(len(aligner.pairs), 1)
             links = np.repeat(text, size) * width + aligner.links[_expand(aligner.first[part], size)]
             order = np.argsort(links, kind="stable")
