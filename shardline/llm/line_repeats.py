@@ -40,9 +40,9 @@ where size(hashes) >= {words}
 """
 
 _RUNS = """
-select inline(transform(array({hashes}), h -> transform(
-         array_distinct(flatten(transform(near, a -> sequence(greatest(a - {before}, 0), least(a, size(h) - {words}))))),
-         p -> struct(shiftleft(number, {bits}) + p as place, xxhash64(slice(h, p + 1, {words})) as run)))[0])
+select inline(transform(array({grams}), g -> transform(
+         array_distinct(flatten(transform(near, a -> sequence(greatest(a - {before}, 0), least(a, size(g) - {words}))))),
+         p -> struct(shiftleft(number, {bits}) + p as place, xxhash64(g[p], g[p + {words} - {whole}]) as run)))[0])
 from {docs} join (select row, collect_list(pos) as near from {prints} join {shared} using (print) group by row) using (row) join {order} using (row)
 """
 
@@ -65,10 +65,10 @@ transform(array(regexp_extract_all(text, '[ \\t\\n\\x0B\\f\\r]*[^ \\t\\n\\x0B\\f
 """.replace("{space}", _SPACE)
 
 
-def _window_least(array: str, size: int) -> str:
-    """SQL for the least of each ``size`` (a power of two) neighbours in ``array``, by joining ever longer halves."""
+def _doubled(array: str, size: int, join: str) -> str:
+    """SQL for ``join`` over each ``size`` (a power of two) neighbours in ``array``, by joining ever longer halves."""
     steps = ", ".join(str(1 << i) for i in range(size.bit_length() - 1))
-    return f"aggregate(array({steps}), {array}, (a, by) -> zip_with(a, slice(a, by + 1, size(a)), (x, y) -> least(x, y)))" if steps else array
+    return f"aggregate(array({steps}), {array}, (a, by) -> zip_with(a, slice(a, by + 1, size(a)), (x, y) -> {join}(x, y)))" if steps else array
 
 
 def _filled(query: str, **values: object) -> str:
@@ -105,14 +105,15 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     base = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered")
     named = base.select("row", F.col("doc")[id_column].alias("id"), F.col("doc")[text_column].alias("text"))
     power = lambda most: 1 << (max(1, most).bit_length() - 1)
-    size = power(words // 2)
-    smallest = _window_least(f"transform(h, (x, i) -> (x & {~_PLACES}) | i)", power(words - size + 1))
+    size, whole = power(words // 2), power(words)
+    smallest = _doubled(f"transform(h, (x, i) -> (x & {~_PLACES}) | i)", power(words - size + 1), "least")
     copies = stored(spark.sql(_filled(_COPIES, words=words), docs=named), "copies")
     prints = spark.sql(_filled(_PRINTS, hashes=_HASHES, smallest=smallest, places=_PLACES, size=size, words=words), docs=named)
     prints = stored(prints.select("row", "at.*").join(copies, "row", "left_anti"), "fingerprints")
     shared = stored(prints.groupBy("print").count().where("count > 1").select("print"), "shared_fingerprints")
     order = stored(_numbered(named), "numbers")
-    runs = stored(spark.sql(_filled(_RUNS, hashes=_HASHES, before=words - size, words=words, bits=_BITS), docs=named, prints=prints, shared=shared, order=order), "runs")
+    runs = stored(spark.sql(_filled(_RUNS, grams=_doubled(_HASHES, whole, "xxhash64"), before=words - size, whole=whole, words=words, bits=_BITS),
+                            docs=named, prints=prints, shared=shared, order=order), "runs")
     origins = stored(spark.sql(_ORIGINS, runs=runs), "first_places")
     cuts = spark.sql(_filled(_CUTS, words=words, bits=_BITS, places=_PLACES), runs=runs, origins=origins, order=order)
     lines = lambda text: F.when(text == "", 0).otherwise(F.size(F.split(text, "\n", -1)))
