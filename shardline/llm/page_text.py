@@ -3,7 +3,7 @@
 A page is a row of tokens. Words mostly score positive and tags negative. The weights are log ratios counted on pages that mark
 their main text themselves (in ``article`` or ``main``): how often a tag, or a word in a kind of element, stands inside it against
 outside. One scan finds the contiguous stretch with the best sum. The element around that stretch is the main text, without
-the parts inside it that are known to be something else.
+the parts inside it that their class names as something else, such as notices, adverts and comments.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from shardline.llm.tables import read_corpus, slices
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea|select|button|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*)>|<[a-z!?/][^>]*>", re.I | re.S)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 #: Elements that end a block of text, elements that hold blocks, and elements that are never main text.
 BLOCKS = frozenset("address blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr p pre td th tr caption legend summary details".split())
@@ -34,12 +34,25 @@ FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies consent contentinfo "
     "complementary disqus footer header masthead menu modal nav navbar navigation newsletter popup promo promoted "
     "replies respond share sharing sidebar sponsor sponsored subscribe toolbar widget".split())
-#: Whole names that mark furniture inside the main text too, where an id is mostly the short form of a heading.
+#: The same for classes inside the main text, where some of these words name parts of it.
+INNER_CLASSES = FURNITURE_NAMES - frozenset("banner consent header masthead menu modal toolbar widget".split()) | {"notice", "notices"}
+#: Whole ids that mark furniture inside the main text too, where an id is mostly the short form of a heading.
 INNER_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising breadcrumb breadcrumbs comments contentinfo complementary disqus navbar popup promo "
     "promoted sidebar sponsored".split())
 
 
+def _names(attributes: str) -> tuple[set[str], set[str]]:
+    """The words in all names of an element, and those that mark it as furniture inside the main text."""
+    words, inner = set(), set()
+    for kind, *value in _NAMES.findall(attributes):
+        for name in "".join(value).lower().split():
+            parts = set(re.split(r"[^a-z]+", name)) - {""}
+            words |= parts
+            inner |= {name} & INNER_NAMES if kind.lower() == "id" else parts & INNER_CLASSES
+    return words, inner
+
+
 class Page:
     """Tokens of a page: for each run of text its words, the element around it, and whether it is furniture."""
 
@@ -48,8 +61,9 @@ class Page:
         self.tokens: list[tuple[str, int, int]] = []      # feature, count, run (-1: a tag)
         self.parent, self.feature, self.name = [-1], ["page"], ["page"]
         open_, furniture, block, at = [0], [0], 0, 0
+        apart = False  # whether the class of the block itself names furniture
         for m in _MARKUP.finditer(source):
-            self._text(source[at : m.start()], block, open_[-1], bool(furniture[-1]))
+            self._text(source[at : m.start()], block, open_[-1], bool(furniture[-1]) or apart)
             at = m.end()
             tag = (m[3] or "").lower()
             if not tag:
@@ -58,27 +72,27 @@ class Page:
             self.tokens.append((f"<{tag}>", 1, -1))
             if tag in BLOCKS or tag in HOLDERS:
                 block += 1
+                apart = not closing and tag in BLOCKS and bool(_names(m[4])[1])
             elif tag == "br":
-                self._text(" ", block, open_[-1], bool(furniture[-1]))
+                self._text(" ", block, open_[-1], bool(furniture[-1]) or apart)
             if tag not in HOLDERS:
                 continue
             if not closing:
-                whole = {w for n in _NAMES.findall(m[4]) for w in "".join(n).lower().split()}
-                names = {w for n in whole for w in re.split(r"[^a-z]+", n) if w}
+                names, inner_names = _names(m[4])
                 self.parent.append(open_[-1])
                 self.name.append(tag)
-                self.feature.append(" ".join([tag, *sorted(names)]))
                 open_.append(len(self.parent) - 1)
                 # a header inside an article holds its headline
                 inner = any(self.name[i] in ("article", "main") for i in open_)
+                self.feature.append(" ".join([*(["inner"] if inner else []), tag, *sorted(names)]))
                 own = tag in FURNITURE and not (tag == "header" and inner)
-                named = whole & INNER_NAMES if inner else names & FURNITURE_NAMES
+                named = inner_names if inner else names & FURNITURE_NAMES
                 furniture.append(furniture[-1] or own or bool(named and tag not in ("html", "body", "article", "main")))
             elif any(self.name[i] == tag for i in open_[1:]):
                 while self.name[open_.pop()] != tag:
                     furniture.pop()
                 furniture.pop()
-        self._text(source[at:], block, open_[-1], bool(furniture[-1]))
+        self._text(source[at:], block, open_[-1], bool(furniture[-1]) or apart)
 
     def _text(self, text: str, block: int, holder: int, furniture: bool) -> None:
         if text:
@@ -111,14 +125,18 @@ def best_stretch(scores: list[float]) -> tuple[int, int]:
 
 
 def main_text(source: str, weights: dict[str, float]) -> str:
-    """The main text of one page: blocks in page order, one a line."""
+    """The main text of one page: blocks in page order, one a line.
+
+    On a page that marks no main text, words and tags count by sign alone: weights are learnt on pages that do."""
     page = Page(source)
+    if not {"article", "main"} & set(page.name):
+        weights = {}
     scores = []
     for feature, count, run in page.tokens:
         if run < 0:
-            scores.append(min(weights.get(feature, -0.5), -0.05))
+            scores.append(weights.get(feature, -0.5))
         else:
-            scores.append(count * (-1.0 if page.runs[run][3] else max(weights.get(feature, 0.5), 0.1)))
+            scores.append(count * (-1.0 if page.runs[run][3] else weights.get(feature, 0.5)))
     first, last = best_stretch(scores)
     held = [page.runs[run][2] for _, _, run in page.tokens[first : last + 1] if run >= 0 and not page.runs[run][3]]
     if not held:
@@ -139,28 +157,35 @@ def main_text(source: str, weights: dict[str, float]) -> str:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    inside, outside = Counter(), Counter()
+    """Feature counts of each different page, once for each task that reads it."""
+    seen = set()
     for batch in slices(batches, "html"):
-        for source in batch.column("html").to_pylist():
-            page, within = Page(source or ""), False
+        for key, source in zip(batch.column("key").to_pylist(), batch.column("html").to_pylist()):
+            if key in seen:
+                continue
+            seen.add(key)
+            inside, outside = Counter(), Counter()
+            page, within = Page(source), False
             for feature, count, run in page.tokens:
                 within = page.marked(run) if run >= 0 else within
                 (inside if within else outside)[feature] += count
-    features = sorted(inside | outside)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(features, pa.string()), pa.array([inside[f] for f in features], pa.int64()), pa.array([outside[f] for f in features], pa.int64())],
-        ["feature", "inside", "outside"])
+            features = sorted(inside | outside)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([key] * len(features), pa.int64()), pa.array(features, pa.string()), pa.array([inside[f] for f in features], pa.int64()),
+                 pa.array([outside[f] for f in features], pa.int64())], ["key", "feature", "inside", "outside"])
 
 
 def learn_weights(pages: DataFrame, most_pages: int = 500) -> dict[str, float]:
     """Log ratios of each feature's share inside and outside the marked main text.
 
-    They are counted on at most ``most_pages`` pages that mark their main text, those with the smallest hashes. Without any, the
-    weights are empty and words and tags count by sign alone."""
-    marked = pages.select("html").where("html rlike '(?i)<(article|main)[ >]'")
-    sample = marked.orderBy(F.xxhash64("html"), "html").limit(most_pages)
-    rows = sample.mapInArrow(_count_features, "feature string, inside long, outside long").groupBy("feature").agg(
-        F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).collect()
+    They are counted on at most ``most_pages`` different pages that mark their main text, those with the smallest hashes. Only hashes and
+    counts are moved. Without any such page, the weights are empty and words and tags count by sign alone."""
+    marked = pages.select(F.xxhash64("html").alias("key"), "html").where("html rlike '(?i)<(article|main)[ >]'")
+    last = marked.select("key").distinct().orderBy("key").limit(most_pages).agg(F.max("key")).first()[0]
+    if last is None:
+        return {}
+    counts = marked.where(F.col("key") <= last).mapInArrow(_count_features, "key long, feature string, inside long, outside long")
+    rows = counts.dropDuplicates(["key", "feature"]).groupBy("feature").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).collect()
     total_in, total_out = sum(r.inside for r in rows) + 1, sum(r.outside for r in rows) + 1
     return {r.feature: math.log((r.inside + 1) / total_in) - math.log((r.outside + 1) / total_out) for r in rows}
 
