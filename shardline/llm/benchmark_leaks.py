@@ -160,21 +160,27 @@ class ItemIndex:
         return float(self.scores[own][self.items[own] == item].sum())
 
 
+def _best_passages(items: ItemIndex, texts: pa.Array, threshold: float, overlap: float) -> dict[tuple[int, int], tuple]:
+    """For each text and item found in it: score, question and answer overlap, and first word of the best passage."""
+    words, first = hashed_words(texts)
+    cells = -(-np.diff(first) // items.stride)
+    first_cell = np.cumsum(cells) - cells
+    best: dict[tuple[int, int], tuple] = {}
+    for passage, item in zip(*items.candidates(words, first, threshold)) if len(words) else ():
+        text = int(np.searchsorted(first_cell, passage, "right")) - 1
+        begin = int(first[text] + (passage - first_cell[text]) * items.stride)
+        own = words[begin : min(begin + 2 * items.stride, int(first[text + 1]))]
+        found = (items.score(own, item), _overlap(items.questions[item], own), _overlap(items.answers[item], own), begin - int(first[text]))
+        if found[0] >= threshold and min(found[1:3]) >= overlap:
+            best[text, item] = max(best.get((text, item), found), found, key=lambda x: (x[0], -x[3]))
+    return best
+
+
 def _search(index, threshold: float, overlap: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = index.value
         for batch in slices(batches, "text"):
-            words, first = hashed_words(batch.column("text"))
-            cells = -(-np.diff(first) // items.stride)
-            first_cell = np.cumsum(cells) - cells
-            best: dict[tuple[int, int], tuple] = {}
-            for passage, item in zip(*items.candidates(words, first, threshold)) if len(words) else ():
-                text = int(np.searchsorted(first_cell, passage, "right")) - 1
-                begin = int(first[text] + (passage - first_cell[text]) * items.stride)
-                own = words[begin : min(begin + 2 * items.stride, int(first[text + 1]))]
-                found = (items.score(own, item), _overlap(items.questions[item], own), _overlap(items.answers[item], own), begin - int(first[text]))
-                if found[0] >= threshold and min(found[1:3]) >= overlap:
-                    best[text, item] = max(best.get((text, item), found), found, key=lambda x: (x[0], -x[3]))
+            best = _best_passages(items, batch.column("text"), threshold, overlap)
             rows = list(best)
             columns = list(zip(*best.values())) or [[], [], [], []]
             yield pa.RecordBatch.from_arrays(
@@ -184,6 +190,30 @@ def _search(index, threshold: float, overlap: float):
     return run
 
 
+def _without_leaks(index, threshold: float, overlap: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            clean = np.ones(batch.num_rows, bool)
+            clean[[text for text, _ in _best_passages(index.value, batch.column("text"), threshold, overlap)]] = False
+            yield batch.filter(pa.array(clean))
+    return run
+
+
+def _indexes(benchmark: DataFrame, threshold: float, most_items: int) -> Iterator:
+    """Broadcast indexes of ``most_items`` test items or so each, all with the statistics of all items."""
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where(r"text rlike '[\\pL\\pM\\pN]'")
+    blocks = max(1, -(-items.count() // most_items))
+    counts = stored(items.select("text").mapInArrow(_term_counts, "term long, length long"), "item_terms") if blocks > 1 else None
+    for k in range(blocks):
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k) if blocks > 1 else items
+        part = chosen.collect()
+        if part:
+            over_all = item_statistics(chosen, counts) if blocks > 1 else None
+            part.sort(key=lambda r: (len(r.text), r.text))
+            yield benchmark.sparkSession.sparkContext.broadcast(
+                ItemIndex.build([r.item_id for r in part], [r.text for r in part], threshold, over_all))
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", threshold: float = 0.5,
                     overlap: float = 0.5, most_items: int = 20_000) -> DataFrame:
     """Test items that a document holds.
@@ -195,20 +225,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc
     passage. Case and punctuation do not matter. Null or wordless items and texts match nothing. Items that repeat are found each; repeated
     rows of ``docs`` give repeated rows. Other columns are not read.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(r"text rlike '[\\pL\\pM\\pN]'")
-    blocks = max(1, -(-items.count() // most_items))
-    counts = stored(items.select("text").mapInArrow(_term_counts, "term long, length long"), "item_terms") if blocks > 1 else None
-    found = spark.createDataFrame([], _FOUND)
-    for k in range(blocks):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k) if blocks > 1 else items
-        part = chosen.collect()
-        if part:
-            over_all = item_statistics(chosen, counts) if blocks > 1 else None
-            part.sort(key=lambda r: (len(r.text), r.text))
-            index = spark.sparkContext.broadcast(ItemIndex.build([r.item_id for r in part], [r.text for r in part], threshold, over_all))
-            found = found.union(docs.mapInArrow(_search(index, threshold, overlap), _FOUND))
+    found = docs.sparkSession.createDataFrame([], _FOUND)
+    for index in _indexes(benchmark, threshold, most_items):
+        found = found.union(docs.mapInArrow(_search(index, threshold, overlap), _FOUND))
     return found.withColumnRenamed("id", id_column)
 
 
@@ -217,7 +237,15 @@ def leaked_documents(spark: SparkSession, folder: str) -> DataFrame:
     return benchmark_leaks(read_corpus(spark, folder, "documents"), read_corpus(spark, folder, "benchmark"))
 
 
+def without_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, overlap: float = 0.5, most_items: int = 20_000) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` holds no test item, as ``benchmark_leaks`` finds them.
+
+    Each row is judged where it is read, so ids may repeat or be null."""
+    for index in _indexes(benchmark, threshold, most_items):
+        docs = docs.mapInArrow(_without_leaks(index, threshold, overlap), docs.schema)
+    return docs
+
+
 def drop_leaked_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The given documents without those that hold an item of ``benchmark``."""
-    leaks = benchmark_leaks(docs, read_corpus(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    return without_leaks(docs, read_corpus(spark, folder, "benchmark"))

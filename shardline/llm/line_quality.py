@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from shardline.llm.tables import read_corpus, slices
 from shardline.llm.words import counter, line_spans, mix, text_bytes, window_hashes, word_hashes, word_spans
 
-#: Phrases of page furniture, matched in any case.
+#: Phrases of page furniture, matched in any case. A line goes if they make up half of its words or more; prose may hold them.
 BOILERPLATE = (
     "all rights reserved", "accept cookies", "we use cookies", "this site uses cookies", "cookie policy", "privacy policy",
     "terms of use", "terms of service", "terms and conditions", "enable javascript", "click here", "read more", "sign up",
@@ -95,7 +95,7 @@ def judge(texts: pa.Array) -> tuple[dict[str, np.ndarray], pa.Array]:
     menus = counter(menus)(line_at, line_end)
     bad = (words >= 5) & (marks * 3 > words * 2) | (menus >= 3) & (menus * 4 >= words)
     for i in np.flatnonzero((words > 0) & (words <= 25) & ~bad):
-        bad[i] = _BOILERPLATE.search(data, line_at[i], line_end[i]) is not None
+        bad[i] = 2 * sum(len(m[0].split()) for m in _BOILERPLATE.finditer(data, line_at[i], line_end[i])) >= words[i]
     removed = np.bincount(owner[bad], minlength=len(n_words))
     left = n_words - np.bincount(owner[bad], words[bad], minlength=len(n_words)).astype(np.int64)
 

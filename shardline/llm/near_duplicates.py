@@ -256,10 +256,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     # what is left: pairs of an entry in different components, none of them inside its largest component
     members = stored(entries.join(roots.withColumnRenamed("node", "key"), "key", "left")
                      .select("entry", "key", "n", "most", F.coalesce("root", "key").alias("root")), "members")
-    main = (members.groupBy("entry", "root").agg(F.count("*").alias("size"))
-            .groupBy("entry").agg(F.max(F.struct("size", "root")).alias("main"), F.sum("size").alias("all"), F.count("*").alias("roots"))
-            .where("roots > 1 and all > 2").select("entry", F.col("main.root").alias("main")))
-    open_ = _with_earlier(stored(members.join(main, "entry"), "open_members"))
+    main = (members.groupBy("entry", "root").agg(F.count("*").alias("size"), F.min("n").alias("least"))
+            .groupBy("entry").agg(F.max(F.struct("size", "root")).alias("main"), F.sum("size").alias("all"), F.count("*").alias("roots"),
+                                  F.min("least").alias("least"))
+            .where("roots > 1 and all > 2").select("entry", F.col("main.root").alias("main"), "least"))
+    # a class that could not even be linked with the smallest set of an entry pairs with none there, as texts on one template
+    able = (F.col("n") + F.col("least")) * percent <= F.col("most") * (100 + percent)
+    open_ = _with_earlier(stored(members.join(main, "entry").where(able).drop("least"), "open_members"))
     side = F.struct("key", "n", "most", "root", "earlier")
     across = (open_.select("entry", "main", side.alias("x")).join(open_.where("root != main").select("entry", side.alias("y")), "entry")
               .where("(x.root = main or x.root < y.root) and not arrays_overlap(x.earlier, y.earlier)"))
@@ -280,6 +283,15 @@ def document_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The given documents without near duplicates: of each component the document with the smallest id stays."""
-    groups = near_duplicates(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
+    """The given documents without near duplicates: of each component the document with the smallest id stays.
+
+    Rows that share an id or have none are documents of their own: they get numbers first. Of equal ids the first stored row stays,
+    and a row without id only where its component has no other."""
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        groups = near_duplicates(docs)
+        return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered_documents")
+    groups = near_duplicates(rows.select("row", "doc.text"), "row")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    first = rows.select("row", "doc.doc_id").join(groups, "row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("doc.*")

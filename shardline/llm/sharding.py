@@ -68,12 +68,15 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, rows_per_bucket:
             .select(*columns, F.pmod("_place", F.lit(shards)).cast("int").alias("shard"), _div(F.col("_place"), shards).alias("slot")))
 
 
-def document_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataFrame:
+def document_shards(spark: SparkSession, folder: str, shards: int = 40, rows_per_task: int = 200_000) -> DataFrame:
     """Whole documents moved to their shards; shard and slot of each, with its stored size and a checksum of its text.
 
     ``law`` names what holds for the shards: ``rows``, counts at most one apart. Another number of shards moves all rows, so
-    ``grown_shard`` is null."""
-    docs = assign_shards(read_corpus(spark, folder, "documents"), shards).repartitionById(shards, F.col("shard"))
+    ``grown_shard`` is null. A shard of more than ``rows_per_task`` rows is moved in several ranges of slots, a task each."""
+    docs = read_corpus(spark, folder, "documents")
+    ranges = max(1, -(-docs.count() // (shards * rows_per_task)))
+    place = F.col("shard") * ranges + F.least(_div(F.col("slot"), rows_per_task), F.lit(ranges - 1)).cast("int")
+    docs = assign_shards(docs, shards).repartitionById(shards * ranges, place)
     return docs.select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
