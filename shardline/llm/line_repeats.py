@@ -3,8 +3,9 @@
 A passage is a run of words; line breaks and other white space between them do not matter, so it can begin and end inside
 lines. Each text gets fingerprints: of every ``window`` neighbouring runs of ``size`` words, the one with the smallest hash. Two
 texts that share a passage of ``size + window - 1`` words share a fingerprint, wherever the passage stands. Only around shared
-fingerprints are all runs of full length compared, each with its first place in the corpus, so no repeat is missed because
-the fingerprint stands elsewhere too.
+fingerprints are texts compared: first in pieces from one fingerprint to the next, which settles most of a long repeat at
+once, then, in pieces that are not whole copies of an earlier one, by every run of full length. Each is compared with its first place in the
+corpus, so no repeat is missed because the fingerprint stands elsewhere too.
 
 Later copies of a whole text need none of this: nothing of them stays.
 
@@ -39,21 +40,34 @@ from (select row, inline(transform(array({hashes}), h -> struct(h as hashes, fil
 where size(hashes) >= {words}
 """
 
-_RUNS = """
-select inline(transform(array({grams}), g -> transform(
-         array_distinct(flatten(transform(near, a -> sequence(greatest(a - {before}, 0), least(a, size(g) - {words}))))),
-         p -> struct(shiftleft(number, {bits}) + p as place, xxhash64(g[p], g[p + {words} - {whole}]) as run)))[0])
-from {docs} join (select row, collect_list(pos) as near from {prints} join {shared} using (print) group by row) using (row) join {order} using (row)
+_PIECES = """
+select place, runs, xxhash64(runs[0], element_at(runs, -1), size(runs)) as piece
+from (select inline(transform(array({grams}), g -> transform(
+        filter(transform(near, (a, i) -> struct(greatest(if(i = 0, 0, near[i - 1] + 1), a - {before}) as low, least(a, size(g) - {words}) as high)), s -> s.low <= s.high),
+        s -> struct(shiftleft(number, {bits}) + s.low as place, transform(sequence(s.low, s.high), p -> xxhash64(g[p], g[p + {words} - {whole}])) as runs)))[0])
+      from {docs} join (select row, array_sort(collect_list(pos)) as near from {prints} join {shared} using (print) group by row) using (row) join {order} using (row))
 """
 
+_FIRST_PIECES = "select piece, min(place) as first from {pieces} group by piece having count(*) > 1"
+
+_COMPARED = """
+select place, size(runs) as many, if(again, null, runs) as runs
+from (select place, runs, coalesce(shiftright(place, {bits}) != shiftright(first, {bits}) or place >= first + {words}, false) as again
+      from {pieces} left join {firsts} using (piece))
+"""
+
+_RUNS = "select place + pos as place, run from (select place, posexplode(runs) as (pos, run) from {compared} where runs is not null)"
+
 _ORIGINS = "select run, min(place) as origin from {runs} group by run having count(*) > 1"
 
 _CUTS = """
 select row, zip_with(filter(at, (p, i) -> i = 0 or p > at[i - 1] + {words}),
                      filter(at, (p, i) -> i = size(at) - 1 or at[i + 1] > p + {words}), (p, q) -> struct(p as first, q + {words} as last)) as cuts
-from (select shiftright(place, {bits}) as number, array_sort(collect_list(cast(place & {places} as int))) as at
-      from {runs} join {origins} using (run)
-      where shiftright(place, {bits}) != shiftright(origin, {bits}) or place >= origin + {words} group by 1) join {order} using (number)
+from (select shiftright(place, {bits}) as number,
+             array_sort(flatten(collect_list(sequence(cast(place & {places} as int), cast(place & {places} as int) + many - 1)))) as at
+      from (select place, many from {compared} where runs is null
+            union all select place, 1 as many from {runs} join {origins} using (run)
+            where shiftright(place, {bits}) != shiftright(origin, {bits}) or place >= origin + {words}) group by 1) join {order} using (number)
 """
 
 _REST = r"""
@@ -106,16 +120,22 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     named = base.select("row", F.col("doc")[id_column].alias("id"), F.col("doc")[text_column].alias("text"))
     power = lambda most: 1 << (max(1, most).bit_length() - 1)
     size, whole = power(words // 2), power(words)
-    smallest = _doubled(f"transform(h, (x, i) -> (x & {~_PLACES}) | i)", power(words - size + 1), "least")
+    # minima of four neighbours first, then of neighbours among these: at least one fingerprint lies in each passage all the same
+    few = 4 if size >= 4 and words - size >= 6 else 1
+    least = _doubled(f"transform(h, (x, i) -> (x & {~_PLACES}) | i)", few, "least")
+    smallest = _doubled(f"array_distinct({least})", power((words - size + 2 - few) // few), "least")
     copies = stored(spark.sql(_filled(_COPIES, words=words), docs=named), "copies")
     prints = spark.sql(_filled(_PRINTS, hashes=_HASHES, smallest=smallest, places=_PLACES, size=size, words=words), docs=named)
     prints = stored(prints.select("row", "at.*").join(copies, "row", "left_anti"), "fingerprints")
     shared = stored(prints.groupBy("print").count().where("count > 1").select("print"), "shared_fingerprints")
     order = stored(_numbered(named), "numbers")
-    runs = stored(spark.sql(_filled(_RUNS, grams=_doubled(_HASHES, whole, "xxhash64"), before=words - size, whole=whole, words=words, bits=_BITS),
-                            docs=named, prints=prints, shared=shared, order=order), "runs")
+    pieces = stored(spark.sql(_filled(_PIECES, grams=_doubled(_HASHES, whole, "xxhash64"), before=words - size, whole=whole, words=words, bits=_BITS),
+                              docs=named, prints=prints, shared=shared, order=order), "pieces")
+    firsts = stored(spark.sql(_FIRST_PIECES, pieces=pieces), "first_pieces")
+    compared = stored(spark.sql(_filled(_COMPARED, words=words, bits=_BITS), pieces=pieces, firsts=firsts), "compared_pieces")
+    runs = spark.sql(_RUNS, compared=compared)
     origins = stored(spark.sql(_ORIGINS, runs=runs), "first_places")
-    cuts = spark.sql(_filled(_CUTS, words=words, bits=_BITS, places=_PLACES), runs=runs, origins=origins, order=order)
+    cuts = spark.sql(_filled(_CUTS, words=words, bits=_BITS, places=_PLACES), compared=compared, runs=runs, origins=origins, order=order)
     lines = lambda text: F.when(text == "", 0).otherwise(F.size(F.split(text, "\n", -1)))
     changed = cuts.withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
     out = base.join(changed, "row", "left").withColumn("text", F.col("doc")[text_column])
