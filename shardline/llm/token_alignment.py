@@ -143,6 +143,8 @@ class PairAligner:
         last = before[1 : len(raw) + 1]
         solid = (last > 32) & ~(_WIDE_SPACE[last] & (before[: len(raw)] != 0xC3))
         begins = (raw == 32) & solid
+        # a space that ends a text stays with the word before it: B reads a lone space as an empty text
+        begins[at[full + 1] - 1] = False
         begins[at[full]] = True
         starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], len(raw))

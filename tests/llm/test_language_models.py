@@ -24,7 +24,7 @@ def rows() -> list[tuple]:
     """Null, empty, blank, long, repeated and unusual texts, with columns whose names the operators use inside."""
     rng = random.Random(3)
     texts = [None, "", "  ", "\n", "One", "don't stop.  It's  odd \n  <|endoftext|> </s> <s> 12,345", "tab\t and\r\n breaks\x00 　 wide", "été à la  plage — ça 😀 va",
-             " leading", "trailing  ", " ".join(prose(rng, 6000)), *[" ".join(prose(rng, 60)) + ", " + " ".join(prose(rng, 9)) + "." for _ in range(30)]]
+             " leading", "trailing  ", "one space ends it ", " ".join(prose(rng, 6000)), *[" ".join(prose(rng, 60)) + ", " + " ".join(prose(rng, 9)) + "." for _ in range(30)]]
     texts += texts[-5:] * 3
     return [(i, t, rng.choice(["en", "fr", None]), "x", None, 1) for i, t in enumerate(texts)] + [(None, "no id", "en", None, None, None), (4, "One", "en", None, 2, 2)]
 
