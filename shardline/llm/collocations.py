@@ -1,8 +1,8 @@
 """Phrases of two and three words that belong together, for each language.
 
 A phrase can only be frequent if its parts are. So frequent words are found first, then pairs of them, then triples of frequent pairs:
-each step drops what a filter of fixed size rules out, and may keep a little more, but never loses a frequent phrase. The phrases
-left go into tries of bounded size, one after the other, and all texts are counted against each. Which parts of phrases are
+each step drops what a filter of fixed size rules out, and may keep a little more, but never loses a frequent phrase. The places
+where frequent pairs begin are dealt to tries of bounded size, which count the phrases there side by side. Which parts of phrases are
 compared, and which phrases stay, is worked out on the short tables of counts.
 """
 
@@ -24,6 +24,8 @@ from shardline.llm.words import mix, text_bytes, word_hashes, word_spans
 BLOCK_BYTES = 4 << 20
 #: Bits of a filter, whatever the number of its entries, and of one stored piece of it.
 FILTER_BITS, PIECE_BITS = 1 << 27, 1 << 15
+#: Slots in which the windows of one trie are counted roughly.
+SLOTS = 1 << 20
 WORDS = ["w1", "w2", "w3"]
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -92,10 +94,9 @@ def _held(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _frequent_phrases(docs: DataFrame, words: DataFrame, least: int) -> DataFrame:
-    """The numbers of the words of each phrase that may occur ``least`` times; the third is 0 in pairs."""
-    context = docs.sparkSession.sparkContext
-    known = context.broadcast(_bits(words, "number"))
+def _frequent_pairs(docs: DataFrame, words: DataFrame, least: int) -> DataFrame:
+    """The pairs that may occur ``least`` times, with their occurrences."""
+    known = docs.sparkSession.sparkContext.broadcast(_bits(words, "number"))
 
     def pairs(own: Words, _) -> pa.RecordBatch:
         good = _held(known.value, own.numbers)
@@ -103,52 +104,54 @@ def _frequent_phrases(docs: DataFrame, words: DataFrame, least: int) -> DataFram
         keys, counts = np.unique(_pair(own.numbers[at], own.numbers[at + 1]), return_counts=True)
         return pa.RecordBatch.from_arrays(_signed(keys, counts), ["pair", "n"])
 
-    enough = stored(_each(docs, pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "frequent_pairs")
-    common = context.broadcast(_bits(enough, "pair"))
+    return _each(docs, pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+
+
+def _count_windows(least: int) -> Callable[[pa.Table], pa.Table]:
+    """Counts the phrases that begin the given windows of three words, each with its occurrences ``n``, by one trie."""
+    def run(table: pa.Table) -> pa.Table:
+        windows = np.stack([table.column(name).to_numpy() for name in WORDS], 1).view(np.uint64)
+        times = table.column("n").to_numpy()
+        pairs = _pair(windows[:, 0], windows[:, 1])
+        triples = _pair(pairs, windows[:, 2])
+        # triples that share a slot with others may stay though they are rare, but no frequent one goes
+        slots = (triples % np.uint64(SLOTS)).astype(np.int64)
+        likely = np.flatnonzero((np.bincount(slots, times, SLOTS)[slots] >= least) & (windows[:, 2] != 0))
+        short = windows[np.unique(pairs, return_index=True)[1]]
+        short[:, 2] = 0
+        phrases = np.concatenate([short, windows[likely[np.unique(triples[likely], return_index=True)[1]]]])
+        trie = build_trie(phrases)
+        starts = np.zeros(windows.shape, np.int64)
+        starts[:, 0] = times
+        joined = np.ones(windows.shape, bool)
+        joined[:, 2] = False
+        counts = trie.count(windows.reshape(-1), joined.reshape(-1), len(WORDS), starts.reshape(-1))[trie.final]
+        enough = np.flatnonzero(counts >= least)
+        return pa.table(_signed(*np.ascontiguousarray(phrases[enough].T), counts[enough]), [*WORDS, "a"])
+    return run
+
+
+def _count_phrases(docs: DataFrame, pairs: DataFrame, least: int, most: int) -> DataFrame:
+    """Occurrences of each phrase that occurs ``least`` times: the numbers of its words, the third 0 in pairs, and ``a``.
+
+    Every place where a frequent pair begins is a window of that pair and the word after it, or 0 if that makes no frequent pair. Windows are
+    dealt by their pair to tries that get about ``most`` of them, so the texts are read once, however many phrases there are.
+    """
+    common = docs.sparkSession.sparkContext.broadcast(_bits(pairs, "pair"))
+    tries = np.uint64(-(-(pairs.agg(F.sum("n")).first()[0] or 1) // most))
 
-    def phrases(own: Words, _) -> pa.RecordBatch:
+    def windows(own: Words, _) -> pa.RecordBatch:
         numbers = np.append(own.numbers, np.zeros(2, np.uint64))
         keys = _pair(numbers[:-1], numbers[1:])[:-1]
-        pair = own.joined & _held(common.value, keys)
-        triple = np.flatnonzero(pair[:-1] & pair[1:])
-        pair = np.flatnonzero(pair)
-        keys = np.concatenate([keys[pair], _pair(keys[triple], numbers[triple + 2])])
-        _, where, counts = np.unique(keys, return_index=True, return_counts=True)
-        first = np.concatenate([pair, triple])[where]
-        third = np.where(where < len(pair), np.uint64(0), numbers[first + 2])
-        return pa.RecordBatch.from_arrays(_signed(numbers[first], numbers[first + 1], third, counts), [*WORDS, "n"])
-
-    return (_each(docs, phrases, "w1 long, w2 long, w3 long, n long").groupBy(*WORDS).agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= least).drop("n"))
-
-
-def _count_phrases(docs: DataFrame, phrases: DataFrame, most: int) -> DataFrame:
-    """Occurrences of each phrase, by tries of about ``most`` phrases; each trie is one pass over the texts."""
-    context = docs.sparkSession.sparkContext
-    passes = max(1, -(-phrases.count() // most))
-    counted = None
-    for k in range(passes):
-        found = phrases.where(F.pmod(F.xxhash64(*WORDS), F.lit(passes)) == k).toArrow()
-        table = np.stack([column.to_numpy() for column in found.columns], 1).view(np.uint64)
-        if not len(table):
-            continue
-        shared = context.broadcast((build_trie(table), table))
-
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            trie, table = shared.value
-            total = np.zeros(len(trie.base), np.int64)
-            for whole in batches:
-                for batch in slices([whole], "text", BLOCK_BYTES):
-                    own = Words(batch)
-                    total += trie.count(own.numbers, own.joined, table.shape[1])
-            counts = total[trie.final]
-            there = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays(_signed(*np.ascontiguousarray(table[there].T), counts[there]), [*WORDS, "a"])
-
-        part = stored(docs.mapInArrow(run, "w1 long, w2 long, w3 long, a long").groupBy(*WORDS).agg(F.sum("a").alias("a")), "phrase_counts")
-        shared.unpersist()
-        counted = part if counted is None else counted.union(part)
-    return counted if counted is not None else phrases.withColumn("a", F.lit(0).cast("long"))
+        frequent = own.joined & _held(common.value, keys)
+        first = np.flatnonzero(frequent)
+        third = np.where(frequent[first + 1], numbers[first + 2], np.uint64(0))
+        _, where, counts = np.unique(_pair(keys[first], third), return_index=True, return_counts=True)
+        first = first[where]
+        return pa.RecordBatch.from_arrays(_signed(mix(keys[first]) % tries, numbers[first], numbers[first + 1], third[where], counts), ["trie", *WORDS, "n"])
+
+    return (_each(docs, windows, "trie long, w1 long, w2 long, w3 long, n long").groupBy("trie")
+            .applyInArrow(_count_windows(least), "w1 long, w2 long, w3 long, a long"))
 
 
 def _score(a: str, left: str, right: str) -> Column:
@@ -167,14 +170,14 @@ def find_collocations(docs: DataFrame, text_column: str = "text", language_colum
     holds it has at least ``share`` percent of its occurrences.
 
     A null text is empty, a null language ``und``. Repeated rows count each time. Other columns are not read. No rows, no phrases.
-    ``most_phrases`` bounds the trie that is sent to all tasks; more phrases take more passes and give the same counts.
+    ``most_phrases`` bounds a trie and the rows counted by it; more phrases take more tries and give the same counts.
     """
     docs = docs.select(F.coalesce(F.col(language_column), F.lit("und")).alias("lang"), F.col(text_column).alias("text"))
     words = stored(_each(docs, _word_counts, "lang string, word string, number long, n long").groupBy("lang", "word", "number").agg(F.sum("n").alias("f")), "words")
     total = words.groupBy("lang").agg(F.sum("f").alias("n"))
     words = stored(words.where(F.col("f") >= least), "frequent_words")
-    phrases = stored(_frequent_phrases(docs, words, least), "phrases")
-    counted = _count_phrases(docs, phrases, most_phrases).where(F.col("a") >= least)
+    frequent = stored(_frequent_pairs(docs, words, least), "frequent_pairs")
+    counted = stored(_count_phrases(docs, frequent, least, most_phrases), "phrase_counts")
     pairs, triples = counted.where("w3 = 0").drop("w3"), counted.where("w3 <> 0")
 
     inside = triples.select("w1", "w2", "a").union(triples.select("w2", "w3", "a")).groupBy("w1", "w2").agg(F.max("a").alias("longer"))

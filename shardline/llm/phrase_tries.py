@@ -33,19 +33,23 @@ class PhraseTrie:
             state, alive = after[real], alive[real]
         return state, alive
 
-    def count(self, words: np.ndarray, joined: np.ndarray, longest: int) -> np.ndarray:
-        """How often each state is reached at the end of a word. ``joined`` tells which words the next one follows."""
+    def count(self, words: np.ndarray, joined: np.ndarray, longest: int, times: np.ndarray | None = None) -> np.ndarray:
+        """How often each state is reached at the end of a word. ``joined`` tells which words the next one follows, ``times`` how
+        often a phrase begins at each word, which is once if not given."""
         place = np.minimum(np.searchsorted(self.symbols, words), len(self.symbols) - 1)
         position = np.flatnonzero(self.symbols[place] == words)
         known = np.zeros(len(words) + 1, bool)
         known[position] = True
+        times = np.ones(len(words), np.int64) if times is None else times
+        position = position[times[position] > 0]
+        times = times[position]
         state, counts = np.zeros(len(position), np.int64), np.zeros(len(self.base), np.int64)
         for _ in range(longest):
             state, alive = self._step(state, place[position])
-            counts += np.bincount(state, minlength=len(counts))
-            position = position[alive]
+            position, times = position[alive], times[alive]
+            counts += np.bincount(state, times, len(counts)).astype(np.int64)
             goes_on = joined[position] & known[position + 1]
-            state, position = state[goes_on], position[goes_on] + 1
+            state, position, times = state[goes_on], position[goes_on] + 1, times[goes_on]
         return counts
 
 

@@ -101,6 +101,15 @@ def test_collocations_equal_brute_force_in_one_pass_and_in_many(spark, rows, mos
         assert collocations.find_collocations(docs.limit(0)).count() == 0
 
 
+def test_more_phrases_take_no_more_passes_over_the_texts(spark, rows, monkeypatch):
+    docs, passes = spark.createDataFrame(rows, SCHEMA), []
+    over = type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda df, *args: passes.append(1) or over(df, *args))
+    for most in (1 << 19, 40):
+        assert collocations.find_collocations(docs, least=6, most_phrases=most).columns[0] == "lang"
+    assert len(passes) == 6
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right = 3_000_000_019, 4_000_000_007, 5_000_000_029
     row = spark.range(1).select(F.lit(a).alias("a"), F.lit(left).alias("l"), F.lit(right).alias("r"))
