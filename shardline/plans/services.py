@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shardline.functions.columns import md5_prefix_value, md5_shard, year_month
 from shardline.operators import versions as V
 from shardline.operators.keys import rows_with_keys
-from shardline.operators.reshard import reshard, store_sharded
+from shardline.operators.reshard import bucket_count, reshard, store_sharded
 from shardline.plans.common import n_rows, to_date_lit
 from shardline.sources.layout import run_database, save_layout
 from shardline.sources.tables import read_table
@@ -613,10 +613,11 @@ SELECT service_id, service_cost, registers, register_cost, register_cost - servi
 def reshard_outpatient(spark: SparkSession, base: str, old: int = 3, new: int = 4) -> DataFrame:
     """Store all services and registers in ``old`` shards of the service id, move them to ``new`` shards, and report what moved."""
     db, out = run_database(spark, "reshard"), None
+    buckets = bucket_count(services(spark, base), registers(spark, base))
     for name, rows, key, date in (("medical_services", services(spark, base), "id", "service_date"),
                                   ("medical_service_registers", registers(spark, base), "medical_service_id", "insert_date_clickhouse")):
-        table = store_sharded(rows, f"{db}.{name}_{old}", key, date, old)
-        moved = reshard(spark, table, f"{db}.{name}_{new}", key, date, new).select(F.lit(name).alias("table"), "*")
+        table = store_sharded(rows, f"{db}.{name}_{old}", key, date, old, buckets)
+        moved = reshard(spark, table, f"{db}.{name}_{new}", key, date, new, buckets).select(F.lit(name).alias("table"), "*")
         out = moved if out is None else out.unionByName(moved)
     return out
 

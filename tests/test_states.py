@@ -103,6 +103,12 @@ def test_resharded_tables_join_in_place_and_lost_rows_are_noticed(spark, odd, mo
         reshard.reshard(spark, f"{db}.s3", f"{db}.s5", "id", "service_date", 5)
 
 
+def test_small_sharded_tables_have_one_file_for_each_shard_and_month(spark, odd):
+    table = reshard.store_sharded(services.services(spark, odd), f"{run_database(spark, 'files')}.s", "id", "service_date", 3)
+    stored = spark.table(table)
+    assert stored.select(F.input_file_name()).distinct().count() == stored.select("shard", "ym").distinct().count()
+
+
 def test_history_holds_every_past_state(spark, odd):
     stored = services.services(spark, odd)
     history = V.history(stored)
