@@ -1,10 +1,9 @@
 """Restartable month-by-month copy of a versioned table that may keep growing, with collapse and verification.
 
 The batch list is the calendar months from the start month to the end month, half-open
-[first day, first day of next month). Each month is one Spark job: a range read whose filter reaches
-the source scan, written into the target's month partition by dynamic overwrite, so re-running a
-month replaces it and a retry can never store a row twice. Several months are copied side by side, and their rows
-are counted while they are written.
+[first day, first day of next month). Each month is one partition of the target, written by dynamic overwrite, so re-running a
+month replaces it and a retry can never store a row twice. Several months are copied by one Spark job, a range read whose
+filter reaches the source scan, so the source is not read once for each month. Their rows are counted while they are written.
 
 A progress table keeps, for each month, the rows copied and a digest of the source rows they came from. A run copies the months
 whose source has another digest than that, be it a first run, one that resumes after a stop, or one after the source has grown.
@@ -18,9 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterable, Sequence
-from multiprocessing.pool import ThreadPool
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,12 +99,12 @@ def _partition(month: str) -> int:
 
 def copy_months(spark: SparkSession, source: DataFrame, target: str, date_col: str,
                 start: dt.date | str, end: dt.date | str, shard_key: str, shards: int,
-                sort_by: Sequence[str], after_batch: Callable[[str], None] | None = None, at_once: int = 8) -> DataFrame:
+                sort_by: Sequence[str], after_batch: Callable[[str], None] | None = None, at_once: int = 24) -> DataFrame:
     """Copy the source by month batches into ``target`` (created when missing); returns the batch
     list with source rows and digest per month. Months copied from the same source rows before are skipped.
 
-    Each month is one job and one partition, replaced as a whole; ``at_once`` months run side by side and are entered as
-    finished when all of them are stored. Months without source rows need no job.
+    Each month is one partition, replaced as a whole; ``at_once`` months are copied by one job and entered as finished when
+    all of them are stored. Months without source rows need no job.
 
     ``shard`` (by md5 of the shard key) is a stored column that leads the sort order inside files, so a read of one
     shard skips the others' row groups, while the number of tasks follows the data and not the number of shards.
@@ -125,24 +122,23 @@ def copy_months(spark: SparkSession, source: DataFrame, target: str, date_col: s
     todo = [b for b in plan if b["year_month"] not in done or done[b["year_month"]]["digest"] != b["digest"]]
     typ, columns = source.schema[date_col].dataType, spark.table(target).columns
 
-    def copy(batch: Row) -> tuple[str, int, str]:
-        month = batch["year_month"]
-        if batch["source_rows"] == 0:
-            drop_partition(spark, target, {"ym": _partition(month)})
-            return month, 0, batch["digest"]
-        rows = with_ym.filter((F.col(date_col) >= F.lit(batch["start_date"]).cast(typ)) & (F.col(date_col) < F.lit(batch["end_date"]).cast(typ)))
-        written = Observation()
-        (arrange(rows.select(*columns), ["ym"], ("shard", *sort_by)).observe(written, F.count(F.lit(1)).alias("rows"))
-         .write.insertInto(target, overwrite=True))
-        return month, written.get["rows"], batch["digest"]
-
-    with ThreadPool(at_once) as pool:
-        for first in range(0, len(todo), at_once):
-            finished = pool.map(inheritable_thread_target(spark)(copy), todo[first : first + at_once])
-            _note(spark, target, finished)
-            for month, _, _ in finished:
-                if after_batch is not None:
-                    after_batch(month)
+    for first in range(0, len(todo), at_once):
+        group = todo[first : first + at_once]
+        for batch in group:
+            if batch["source_rows"] == 0:
+                drop_partition(spark, target, {"ym": _partition(batch["year_month"])})
+        full, copied = [b for b in group if b["source_rows"]], {}
+        if full:
+            rows = with_ym.filter((F.col(date_col) >= F.lit(full[0]["start_date"]).cast(typ)) & (F.col(date_col) < F.lit(full[-1]["end_date"]).cast(typ))
+                                  & F.col("ym").isin([_partition(b["year_month"]) for b in full]))
+            written = Observation()
+            counts = [F.count_if(F.col("ym") == _partition(b["year_month"])).alias(b["year_month"]) for b in full]
+            arrange(rows.select(*columns), ["ym"], ("shard", *sort_by)).observe(written, *counts).write.insertInto(target, overwrite=True)
+            copied = written.get
+        _note(spark, target, [(b["year_month"], copied.get(b["year_month"], 0), b["digest"]) for b in group])
+        for batch in group:
+            if after_batch is not None:
+                after_batch(batch["year_month"])
     return batches
 
 

@@ -39,6 +39,13 @@ def test_a_grown_source_reaches_the_target_as_in_one_migration(spark, odd):
     assert again.collect() == report and _rows(spark, f"{db}.twice") == _rows(spark, f"{db}.once")
 
 
+def test_several_months_are_copied_by_one_read_of_the_source(spark, odd, monkeypatch):
+    jobs, arrange = [], migrate.arrange
+    monkeypatch.setattr(migrate, "arrange", lambda *args: jobs.append(1) or arrange(*args))
+    report = migration.copy_services(spark, read_table(spark, odd, "medical_services"), f"{run_database(spark, 'reads')}.services", *PERIOD)
+    assert len(jobs) == 1 and sum(r["source_rows"] > 0 for r in report.collect()) > 1
+
+
 def test_a_stop_in_the_collapse_loses_nothing(spark, odd, monkeypatch):
     db = run_database(spark, "stopped")
     source = read_table(spark, odd, "medical_services")
