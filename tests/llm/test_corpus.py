@@ -123,6 +123,15 @@ def test_repeated_passages_equal_brute_force(spark):
         assert {r.doc_id: r.text.split() for r in out} == expected
 
 
+def test_only_documents_with_repeats_are_moved(spark):
+    docs = spark.range(0, 100_000, 1, 3).selectExpr("id", "monotonically_increasing_id() as row")
+    few = docs.where("id % 1000 = 7 or id = 99999")
+    among, others = line_repeats._parted(docs, few)
+    assert sorted(r.id for r in among.collect()) == [*range(7, 100_000, 1000), 99_999]
+    assert others.count() == 100_000 - 101 and others.join(few, "row").count() == 0
+    assert "hashpartitioning(row" not in others._jdf.queryExecution().toString()
+
+
 def test_packing_holds_every_token_once(docs, tokenizers_folder):
     from tokenizers import Tokenizer
     path = f"{tokenizers_folder}/word_bpe_49k.json"
