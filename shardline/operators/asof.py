daily_sales_stats: move each web event once to look up buyers' countries

Symptom: the query shuffled about four times as many bytes as its input has.
Evidence: the lookup of each buyer's last event sent all events over the network three times, each time with their long ids, which only settle ties.
Fix: ties are settled first; then narrow rows go through one shuffle by user and hour, and both steps of the lookup start from it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 603 -> 514 s, shuffle 2.30 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.56 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 239 -> 218 MB; at 6 GB of input CPU 1783 -> 1625 s, shuffle 13.76 -> 8.90 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.34 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 654 -> 552 s, shuffle 2.13 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.55 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 237 -> 218 MB.

@@ -12,21 +12,24 @@ def last_before(moments: DataFrame, events: DataFrame, key: str, at: str, event_
     No event meets a moment by a range join, and no key is gathered whole. Within an hour the two are put in order of time. For
     the hours before it only the last event of each hour counts, so a key has as many rows there as it has hours, however
     many events it has. Moments of one key and hour keep their order of time; other columns are carried along.
+
+    Ties are settled first, so ``tie`` is moved once. Both steps then start from one shuffle by key and hour.
     """
-    hour = lambda column: F.date_trunc("hour", column)
-    last = F.struct(F.col(event_at).alias("time"), F.col(tie).alias("tie"), F.col(value).alias("value"))
-    seen = events.select(F.col(key).alias("k"), hour(event_at).alias("h"), last.alias("last"))
-    asked = moments.select(F.col(key).alias("k"), hour(at).alias("h"), F.col(at).alias("t"), F.struct(*moments.columns).alias("row"))
+    hour = F.date_trunc("hour", "t").alias("h")
+    winner = F.max(F.struct(F.col(tie).alias("tie"), F.col(value).alias("value"))).alias("winner")
+    seen = events.groupBy(F.col(key).alias("k"), F.col(event_at).alias("t")).agg(winner).select("k", hour, "t", F.struct("winner.value").alias("last"))
+    asked = moments.select(F.col(key).alias("k"), F.col(at).alias("t"), F.struct(*moments.columns).alias("row")).select("k", hour, "t", "row")
+    rows = seen.unionByName(asked, allowMissingColumns=True).repartition("k", "h")
 
-    in_order = Window.partitionBy("k", "h").orderBy("t", F.col("row").isNotNull(), "last").rowsBetween(Window.unboundedPreceding, 0)
-    row_type = asked.schema["row"].dataType
-    same_hour = (seen.select("k", "h", F.col("last.time").alias("t"), F.lit(None).cast(row_type).alias("row"), "last")
-                 .union(asked.select("k", "h", "t", "row", F.lit(None).cast(seen.schema["last"].dataType)))
-                 .withColumn("last", F.last("last", ignorenulls=True).over(in_order)).where("row is not null"))
+    in_order = Window.partitionBy("k", "h").orderBy("t", F.col("row").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    same_hour = rows.withColumn("last", F.last("last", ignorenulls=True).over(in_order)).where("row is not null")
 
     earlier = Window.partitionBy("k").orderBy("h").rowsBetween(Window.unboundedPreceding, -1)
-    hours = (seen.groupBy("k", "h").agg(F.max("last").alias("last")).withColumn("asked", F.lit(False))
-             .unionByName(asked.select("k", "h").distinct().withColumn("asked", F.lit(True)), allowMissingColumns=True)
-             .groupBy("k", "h").agg(F.max("last").alias("last"), F.max("asked").alias("asked"))
-             .withColumn("before", F.last("last", ignorenulls=True).over(earlier)).where("asked").select("k", "h", "before"))
-    return same_hour.join(hours, ["k", "h"], "left").select("row.*", F.coalesce("last.value", "before.value").alias(value))
+    newest = F.max(F.struct(F.col("last").isNotNull().alias("is_event"), "t", "last")).getField("last")
+    hours = (rows.groupBy("k", "h").agg(newest.alias("last"), F.max(F.col("row").isNotNull()).alias("asked"))
+             .withColumn("before", F.last("last", ignorenulls=True).over(earlier)).where("asked")
+             # rows without a key belong together within an hour only
+             .select(F.col("k").alias("hour_k"), F.col("h").alias("hour_h"), F.when(F.col("k").isNotNull(), F.col("before.value")).alias("before")))
+    # a plain comparison of the keys would filter the rows of ``hours`` before the shuffle, which could then not be shared
+    same_key_and_hour = F.col("k").eqNullSafe(F.col("hour_k")) & (F.col("h") == F.col("hour_h"))
+    return same_hour.join(hours, same_key_and_hour, "left").select("row.*", F.coalesce("last.value", "before").alias(value))

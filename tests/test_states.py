@@ -87,6 +87,25 @@ def test_last_event_before_each_moment(spark):
     assert {r["n"]: r["value"] for r in got.collect()} == want and got.count() == 201
 
 
+def test_last_event_with_missing_keys_times_and_values(spark):
+    time = lambda text: text and dt.datetime.fromisoformat(f"2024-01-01 {text}")
+    events = [(None, "10:05", "a", "x"), (1, None, "b", "y"), (2, "10:00", "c", "z"), (2, "11:00", "d", None), (3, "10:00", "e", "low"), (3, "10:00", "f", "high"), (3, "10:00", None, "none")]
+    # user, time, and the value that is found
+    cases = [(None, "10:30", "x"), (None, "10:00", None), (None, "11:30", None), (1, None, "y"), (1, "12:00", "y"), (2, None, None), (2, "11:30", "z"), (2, "12:30", None),
+             (3, "10:00", "high"), (3, "23:00", "high"), (3, "23:00", "high"), (4, "10:00", None)]
+    rows = spark.createDataFrame([(user, time(t), i, v) for user, t, i, v in events * 2], "user int, time timestamp, id string, value string")
+    moments = spark.createDataFrame([(n, user, time(t)) for n, (user, t, _) in enumerate(cases)], "n int, user int, t timestamp")
+    found = last_before(moments, rows, "user", "t", "time", "id", "value")
+    assert {r["n"]: r["value"] for r in found.collect()} == {n: value for n, (_, _, value) in enumerate(cases)} and found.count() == len(cases)
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # only then is the whole plan known before it runs
+    try:
+        plan = last_before(moments, rows, "user", "t", "time", "id", "value")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Scan ExistingRDD") == 2 and plan.count("ReusedExchange") == 1  # events and moments are read and moved once
+
+
 def test_resharded_tables_join_in_place_and_lost_rows_are_noticed(spark, odd, monkeypatch):
     db = run_database(spark, "shards")
     tables = {}
