op9_shards: number documents without a shuffle to look for equal ones

Symptom: whole documents were shuffled three times, 3.35 times the input.
Evidence: the first of these shuffles only grouped rows by all their columns to count equal ones, and nearly every row is different.
Fix: equal rows are now looked for by their 64-bit hashes. Rows are grouped as before only if one has so many copies that they would crowd its bucket; places stay the same.
Effect: at 0.6 GB of input CPU 332 -> 336 s, shuffle 2.07 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.01 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 1136 -> 1019 s, shuffle 20.71 -> 13.82 GB, spill 0.00 -> 0.00 GB, read 14.05 -> 10.14 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 440 -> 440 MB; with hot keys, at 0.6 GB of input CPU 212 -> 214 s, shuffle 0.61 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.30 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from shardline.llm.tables import read_corpus, stored
 
 ROUNDS = 3
+#: Up to this share of a bucket, the copies of one row leave the buckets about even.
+CROWDED = 0.01
 
 
 def _div(x: Column, by: int) -> Column:
@@ -48,19 +50,25 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, rows_per_bucket:
     """Every row of ``rows`` with its ``shard`` (0 to shards - 1) and its ``slot`` there, from 0 without gaps.
 
     Shards differ by one row at most. Rows are numbered by hash bucket and then by their values; all columns count, nulls
-    too, so they must be of comparable types. Equal rows are counted before they are moved and get places of their own.
-    Columns named ``shard`` or ``slot`` are replaced. No rows, no result.
+    too, so they must be of comparable types. Equal rows get places of their own; if one occurs so often that it would crowd
+    its bucket, equal rows are counted before they are numbered. Columns named ``shard`` or ``slot`` are replaced. No rows,
+    no result.
     """
     rows = rows.drop("shard", "slot")
     columns = rows.columns
-    counted = stored(rows.groupBy(*columns).agg(F.count("*").alias("_copies")), "counted_rows")
-    n = counted.agg(F.coalesce(F.sum("_copies"), F.lit(0))).first()[0]
+    rows = stored(rows.withColumn("_hash", F.xxhash64(*columns)), "hashed_rows")
+    n, most = (rows.groupBy("_hash").agg(F.count("*").alias("_copies"))
+               .agg(F.coalesce(F.sum("_copies"), F.lit(0)), F.coalesce(F.max("_copies"), F.lit(0))).first())
     buckets = max(1, -(-n // rows_per_bucket))
-    counted = counted.withColumn("_bucket", F.pmod(F.xxhash64(*columns), F.lit(buckets)))
-    sizes = counted.groupBy("_bucket").agg(F.sum("_copies").alias("_size"))
+    rows = rows.withColumn("_bucket", F.pmod("_hash", F.lit(buckets)))
+    sizes = rows.groupBy("_bucket").agg(F.count("*").alias("_size"))
     # one row for each bucket
     starts = sizes.select("_bucket", (F.sum("_size").over(Window.orderBy("_bucket")) - F.col("_size")).alias("_start"))
-    inside = Window.partitionBy("_bucket").orderBy(*columns)
+    if most > CROWDED * rows_per_bucket:
+        counted = rows.groupBy("_bucket", *columns).agg(F.count("*").alias("_copies"))
+    else:
+        counted = rows.withColumn("_copies", F.lit(1).cast("long"))
+    inside = Window.partitionBy("_bucket").orderBy(*columns).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     number = F.col("_start") + F.col("_upto") - F.col("_copies") + F.col("_copy")
     return (counted.withColumn("_upto", F.sum("_copies").over(inside)).join(starts, "_bucket")
             .withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1)))

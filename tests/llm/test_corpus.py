@@ -230,6 +230,17 @@ def test_shards_are_even_and_reproducible(docs, spark):
     assert sharding.assign_shards(docs, 4).count() == len(odd_rows()) and sharding.assign_shards(docs.limit(0), 4).count() == 0
 
 
+def test_repeated_rows_keep_their_places_however_they_are_moved(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (1, None), (None, None), (None, None), (2, "b"), (None, "a")], "id long, text string").repartition(3)
+    places = {(2, "b", 0, 0), (1, "a", 0, 1), (None, "a", 0, 2), (1, None, 0, 3), (None, None, 1, 0), (1, "a", 1, 1), (None, None, 1, 2)}
+    plans, store = [], sharding.stored
+    monkeypatch.setattr(sharding, "stored", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or store(df, name))
+    for crowded in (0, 1):  # equal rows are counted first, or not
+        monkeypatch.setattr(sharding, "CROWDED", crowded)
+        assert {tuple(r) for r in sharding.assign_shards(rows, 2, rows_per_bucket=3).collect()} == places
+    assert all("hashpartitioning" not in plan for plan in plans)  # whole rows are not moved to look for equal ones
+
+
 def test_permutation(spark):
     for n in (1, 2, 3, 7, 100, 1000):
         assert sorted(r[0] for r in spark.range(n).select(sharding.permuted(F.col("id"), n, 5)).collect()) == list(range(n))
