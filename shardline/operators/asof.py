daily_sales_stats: leave the hour out of the shuffle that looks up countries

Symptom: every row of the lookup carried its hour through the shuffle by user and hour, which is written once and read twice.
Evidence: the hour follows from the time, which is in the same row.
Fix: rows are dealt out by an expression of the time, and the hour is worked out after the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 603 -> 514 s, shuffle 2.30 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.56 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 239 -> 218 MB; at 6 GB of input CPU 1783 -> 1625 s, shuffle 13.76 -> 8.90 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.34 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 654 -> 552 s, shuffle 2.13 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.55 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 237 -> 218 MB.

@@ -15,11 +15,11 @@ def last_before(moments: DataFrame, events: DataFrame, key: str, at: str, event_
 
     Ties are settled first, so ``tie`` is moved once. Both steps then start from one shuffle by key and hour.
     """
-    hour = F.date_trunc("hour", "t").alias("h")
+    hour = F.date_trunc("hour", "t")
     winner = F.max(F.struct(F.col(tie).alias("tie"), F.col(value).alias("value"))).alias("winner")
-    seen = events.groupBy(F.col(key).alias("k"), F.col(event_at).alias("t")).agg(winner).select("k", hour, "t", F.struct("winner.value").alias("last"))
-    asked = moments.select(F.col(key).alias("k"), F.col(at).alias("t"), F.struct(*moments.columns).alias("row")).select("k", hour, "t", "row")
-    rows = seen.unionByName(asked, allowMissingColumns=True).repartition("k", "h")
+    seen = events.groupBy(F.col(key).alias("k"), F.col(event_at).alias("t")).agg(winner).select("k", "t", F.struct("winner.value").alias("last"))
+    asked = moments.select(F.col(key).alias("k"), F.col(at).alias("t"), F.struct(*moments.columns).alias("row"))
+    rows = seen.unionByName(asked, allowMissingColumns=True).repartition("k", hour).withColumn("h", hour)
 
     in_order = Window.partitionBy("k", "h").orderBy("t", F.col("row").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
     same_hour = rows.withColumn("last", F.last("last", ignorenulls=True).over(in_order)).where("row is not null")

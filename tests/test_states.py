@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,6 +105,7 @@ def test_last_event_with_missing_keys_times_and_values(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("Scan ExistingRDD") == 2 and plan.count("ReusedExchange") == 1  # events and moments are read and moved once
+    assert not re.search(r"hashpartitioning\(k#\d+L?, h#", plan)  # the hour follows from the time: it is not moved, nor are rows once more by it
 
 
 def test_resharded_tables_join_in_place_and_lost_rows_are_noticed(spark, odd, monkeypatch):
